@@ -1,0 +1,43 @@
+"""Upsert of a day-partitioned daily fact by (product, day)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.sources import storage
+from shelfcast.sources.schemas import DAILY_COLUMNS
+
+KEY = ["stock_code", "invoice_date"]
+
+
+def merged_days(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """New content of every day the batch touches.
+
+    Batch rows replace stored rows with the same key; stored rows of those
+    days with other keys stay. The touched-day list is broadcast: it holds
+    at most one row per calendar day, a size bounded by the calendar. As the
+    fact is partitioned by day, the semi-join prunes the stored partitions
+    to the touched days (dynamic partition pruning).
+    """
+    days = F.broadcast(batch.select("invoice_date").distinct())
+    stored = target.join(days, "invoice_date", "left_semi")
+    kept = stored.join(batch.select(*KEY), KEY, "left_anti")
+    return batch.select(*DAILY_COLUMNS).unionByName(kept.select(*DAILY_COLUMNS))
+
+
+def upsert_daily_fact(spark: SparkSession, batch: DataFrame, target_path: str) -> None:
+    """Merge ``batch`` into the day-partitioned fact at ``target_path``."""
+    staging = storage.fresh_location(spark, "upsert-staging")
+    target = spark.read.parquet(target_path)
+    storage.write_table(merged_days(target, batch), staging, partition_by=["invoice_date"])
+    (
+        spark.read.parquet(staging)
+        .select(*DAILY_COLUMNS)
+        .repartition("invoice_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("invoice_date")
+        .parquet(target_path)
+    )
+    storage.remove_own(spark, staging)
