@@ -57,11 +57,14 @@ top as (
 DISTINCT_DEMAND = """
 demand as (select distinct * from demand_history)"""
 
-# Feature frame of the demand feed, before the warm-up rows are dropped.
-DEMAND_FEATURES_ALL = DISTINCT_DEMAND + """,
+
+
+def features_of(source: str) -> str:
+    """Feature CTEs ``ids`` and ``feat`` over a daily relation (warm-up kept)."""
+    return f"""
 ids as (
   select stock_code, cast(dense_rank() over (order by stock_code) - 1 as integer) as series_id
-  from (select distinct stock_code from demand)
+  from (select distinct stock_code from {source})
 ),
 feat as (
   select d.stock_code, d.invoice_date, d.units_sold, d.revenue, d.n_orders,
@@ -73,14 +76,32 @@ feat as (
     cast(isodow(d.invoice_date) - 1 as integer) as day_of_week,
     cast(month(d.invoice_date) as integer) as month,
     ids.series_id
-  from demand d join ids using (stock_code)
+  from {source} d join ids using (stock_code)
   window w as (partition by d.stock_code order by d.invoice_date)
 )"""
 
-# Feature frame with the warm-up dropped, split at the global cutoff.
-DEMAND_SPLIT = DEMAND_FEATURES_ALL + """,
+
+def split_of(source: str) -> str:
+    """``frame`` (warm-up dropped) and ``split`` CTEs over a daily relation."""
+    return features_of(source) + """,
 frame as (select * from feat where lag_28 is not null),
 cut as (select max(invoice_date) - interval 28 day as cutoff from frame),
 split as (
   select frame.*, frame.invoice_date > cut.cutoff as is_test from frame, cut
 )"""
+
+
+# Feature frame of the demand feed, before the warm-up rows are dropped.
+DEMAND_FEATURES_ALL = DISTINCT_DEMAND + "," + features_of("demand")
+
+# Demand feature frame with the warm-up dropped, split at the global cutoff.
+DEMAND_SPLIT = DISTINCT_DEMAND + "," + split_of("demand")
+
+# Top-50 daily fact of the current export.
+TOP_FACT = STAGED_LINES + "," + TOP_PRODUCTS + """,
+fact as (
+  select stock_code, invoice_date, sum(quantity)::bigint as units_sold, sum(revenue) as revenue,
+         count(distinct invoice)::bigint as n_orders
+  from staged where stock_code in (select stock_code from top)
+  group by stock_code, invoice_date
+)"""
