@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfcast.plans import cleaning, evaluation, features, ingest, marts
+from shelfcast.plans import cleaning, evaluation, features, ingest, marts, quality
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -53,6 +53,12 @@ CASES = [
     (evaluation.forecast_errors, evaluation.FORECAST_ERRORS_SQL),
     (evaluation.baseline_improvement, evaluation.BASELINE_IMPROVEMENT_SQL),
     (evaluation.per_series_holdout_errors, evaluation.PER_SERIES_HOLDOUT_ERRORS_SQL),
+    (quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
+    (quality.check_accepted_range, quality.CHECK_ACCEPTED_RANGE_SQL),
+    (quality.check_unique, quality.CHECK_UNIQUE_SQL),
+    (quality.check_unique_combination, quality.CHECK_UNIQUE_COMBINATION_SQL),
+    (quality.quality_report, quality.QUALITY_REPORT_SQL),
+    (quality.history_quality_checks, quality.HISTORY_QUALITY_CHECKS_SQL),
 ]
 
 
