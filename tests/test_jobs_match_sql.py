@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfcast.plans import cleaning, evaluation, features, ingest, marts, quality
+from shelfcast.plans import cleaning, evaluation, features, ingest, marts, promotion, quality
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -59,6 +59,10 @@ CASES = [
     (quality.check_unique_combination, quality.CHECK_UNIQUE_COMBINATION_SQL),
     (quality.quality_report, quality.QUALITY_REPORT_SQL),
     (quality.history_quality_checks, quality.HISTORY_QUALITY_CHECKS_SQL),
+    (promotion.promotion_decision, promotion.PROMOTION_DECISION_SQL),
+    (promotion.apply_promotion, promotion.APPLY_PROMOTION_SQL),
+    (promotion.promotion_gate, promotion.PROMOTION_GATE_SQL),
+    (promotion.promotion_replay, promotion.PROMOTION_REPLAY_SQL),
 ]
 
 
