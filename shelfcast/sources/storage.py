@@ -95,9 +95,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def version_name() -> str:
+    """A new version folder name; names sort in creation order."""
+    return f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_version(df: DataFrame, base: str) -> str:
     """Write ``df`` as a new version under ``base``; never touches old ones."""
-    path = f"{base.rstrip('/')}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    path = f"{base.rstrip('/')}/{version_name()}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
