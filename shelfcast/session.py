@@ -12,14 +12,15 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Add this package to the session's Python path on every executor.
+    """Make this package importable by the Python workers of a local session.
 
     Steps that run Python on executors (grouped pandas functions) need the
-    package there. Installed deployments already have it; otherwise it is
-    zipped once per application and distributed with ``addPyFile``.
+    package there. Cluster deployments ship it with the application
+    (``spark-submit --py-files shelfcast.zip`` or an installed wheel); a
+    local session gets it zipped once and added with ``addPyFile``.
     """
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
