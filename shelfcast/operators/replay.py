@@ -1,30 +1,34 @@
 """Sequential replay of training runs against a moving champion.
 
 Per model key, runs are gated in time order, and a promoted run becomes the
-champion the next runs must beat. That is a fold with a one-number state,
-and one key may hold a large share of all runs, so the fold is not run per
-key in one task. Instead:
-
-1. Runs are range-partitioned on (model_key, trained_at, run_id) and each
-   partition becomes a *segment*: a contiguous, size-bounded slice of one
-   key's history (a busy key spans many segments). The segment layout is
-   checkpointed so it stays fixed.
-2. Each segment is summarised as a function of the champion it starts
-   with. Since a smaller MAE passes the gate whenever a larger one does,
-   the first run promoted in a segment is always a new running minimum of
-   the segment's MAEs. The summary lists those minima, each with the
-   champion the segment ends with if the chain starts there.
-3. A key's segment summaries are folded in order to get the champion each
-   segment starts with (a few rows per segment).
-4. Each segment is replayed from its start champion, in parallel.
-
-Steps 2 and 4 work on one segment at a time (``applyInPandas``); step 3
-works on the small summaries. No step holds a whole key in one task.
+champion the next runs must beat: a fold with a one-number state. One key
+may hold a large share of all runs, so no task may hold a whole key:
+
+1. Runs carry their key's starting champion, are range-partitioned on
+   (model_key, trained_at, run_id) and sorted, and the layout is
+   checkpointed. Each partition is a contiguous, size-bounded slice of the
+   global order, so a busy key spans several partitions (*segments*).
+2. Only the first and the last key of a partition can continue in another
+   partition. For those, the segment is summarised as a function of the
+   champion it starts with: since a smaller MAE passes the gate whenever a
+   larger one does, the first promotion in a segment is always at a new
+   running minimum of the segment's MAEs, so the summary lists those
+   minima, each with the champion the segment ends with when the chain of
+   promotions starts there.
+3. A key's summaries are folded in segment order, giving the champion each
+   later segment starts with. There is at most one such start per
+   partition, so the starts are broadcast, a size bounded by the partition
+   count and independent of the data.
+4. Every partition is replayed from its starts in one pass.
+
+Python runs only in the per-partition folds (``mapInPandas``), over rows
+already laid out by Spark; no step shuffles a key into one task.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,200 +40,216 @@ from shelfcast.sources import storage
 
 ORDER = ["trained_at", "run_id"]
 
-_STATE = "mae double, run_id bigint, trained_at double, model_path string, from_chain boolean"
-
-
-def _promotes(challenger: float, champion: float | None, threshold: float) -> bool:
-    if champion is None or (isinstance(champion, float) and math.isnan(champion)):
-        return True
-    gain = 100 * (1 - challenger / champion) if champion else 0.0
-    return gain >= threshold
+_STATE_FIELDS = "mae double, run_id bigint, trained_at double, model_path string"
+_SUMMARY_SCHEMA = (
+    "model_key string, segment int, pos int, entry_mae double, "
+    + _STATE_FIELDS + ", from_chain boolean, start_mae double, start_trained_at double, "
+    "start_path string"
+)
+_START_SCHEMA = "model_key string, segment int, has_start boolean, " + ", ".join(
+    f"s_{f}" for f in _STATE_FIELDS.split(", ")
+)
+_DECISION_SCHEMA = (
+    "run_id bigint, model_key string, promoted boolean, champion_mae double, segment int, "
+    "is_last boolean, end_mae double, end_run_id bigint, end_trained_at double, end_path string"
+)
 
 
 def _none(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
     return v
 
 
-def _fold(runs: pd.DataFrame, start: dict | None, threshold: float):
-    """Replay ``runs`` (sorted) from ``start``; yields per-run decisions and the end state.
+def _promotes(challenger: float, champion, threshold: float) -> bool:
+    if champion is None:
+        return True
+    gain = 100 * (1 - challenger / champion) if champion else 0.0
+    return gain >= threshold
+
 
-    A state is a dict with mae, run_id, trained_at, model_path and
-    from_chain (false while the path still comes from before the segment).
-    """
-    state = dict(start) if start is not None else None
+class _Champion:
+    """The current champion: its MAE, run, time and model path."""
+
+    __slots__ = ("mae", "run_id", "trained_at", "path", "from_chain")
+
+    def __init__(self, mae, run_id, trained_at, path, from_chain):
+        self.mae, self.run_id, self.trained_at = mae, run_id, trained_at
+        self.path, self.from_chain = path, from_chain
+
+    def promote(self_or_none, mae, run_id, trained_at, path):
+        """The champion after promoting a run; a run without a model keeps the path."""
+        if path is None and self_or_none is not None:
+            return _Champion(mae, run_id, trained_at, self_or_none.path, self_or_none.from_chain)
+        return _Champion(mae, run_id, trained_at, path, path is not None)
+
+
+def _fold(rows, start, threshold):
+    """Replay ``rows`` (sorted tuples) from ``start``; returns decisions and end."""
+    state = start
     decisions = []
-    for row in runs.itertuples(index=False):
-        champ = None if state is None else state["mae"]
-        promoted = _promotes(row.mae, champ, threshold)
-        decisions.append((row.run_id, promoted, champ))
+    for run_id, mae, trained_at, path in rows:
+        champ = None if state is None else state.mae
+        promoted = _promotes(mae, champ, threshold)
+        decisions.append((run_id, promoted, champ))
         if promoted:
-            path = _none(row.model_path)
-            if path is None and state is not None:
-                path, from_chain = state["model_path"], state["from_chain"]
-            else:
-                from_chain = path is not None
-            state = {
-                "mae": row.mae,
-                "run_id": row.run_id,
-                "trained_at": row.trained_at,
-                "model_path": path,
-                "from_chain": from_chain,
-            }
+            state = _Champion.promote(state, mae, run_id, trained_at, path)
     return decisions, state
 
 
-def segment_runs(runs: DataFrame) -> DataFrame:
-    """Runs with a segment number: contiguous, size-bounded slices of a key."""
-    cols = ["model_key", "run_id", "mae", "trained_at", "model_path"]
-    laid_out = (
-        runs.select(*cols)
-        .repartitionByRange("model_key", *ORDER)
-        .withColumn("segment", F.spark_partition_id())
-    )
-    return storage.checkpointed(laid_out)
+def _initial(first: dict):
+    mae = _none(first["start_mae"])
+    if mae is None:
+        return None
+    return _Champion(mae, None, _none(first["start_trained_at"]), _none(first["start_path"]),
+                     False)
+
+
+def _groups(batches: Iterator[pd.DataFrame]):
+    """Consecutive (key, segment) groups of a sorted partition.
+
+    Yields the key, the group's runs as (run_id, mae, trained_at, path)
+    tuples in order, and the group's first row as a dict.
+    """
+    current, rows, first = None, [], None
+    for pdf in batches:
+        names = list(pdf.columns)
+        for values in zip(*(pdf[c].tolist() for c in names)):
+            rec = dict(zip(names, values))
+            group = (rec["model_key"], rec["segment"])
+            if group != current:
+                if rows:
+                    yield current[0], rows, first
+                current, rows, first = group, [], rec
+            rows.append((int(rec["run_id"]), float(rec["mae"]), float(rec["trained_at"]),
+                         _none(rec["model_path"])))
+    if rows:
+        yield current[0], rows, first
 
 
 def _summaries(threshold: float):
-    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ORDER, kind="mergesort").reset_index(drop=True)
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        groups = list(_edge_groups(_groups(batches)))
         out = []
-        best = math.inf
-        for i, mae in enumerate(pdf["mae"].tolist()):
-            if mae < best:
-                best = mae
-                _, end = _fold(pdf.iloc[i + 1:], {
-                    "mae": mae,
-                    "run_id": int(pdf.at[i, "run_id"]),
-                    "trained_at": float(pdf.at[i, "trained_at"]),
-                    "model_path": _none(pdf.at[i, "model_path"]),
-                    "from_chain": _none(pdf.at[i, "model_path"]) is not None,
-                }, threshold)
-                out.append((pdf.at[0, "model_key"], int(pdf.at[0, "segment"]), i, mae,
-                            end["mae"], end["run_id"], end["trained_at"], end["model_path"],
-                            end["from_chain"]))
-        return pd.DataFrame(out, columns=["model_key", "segment", "pos", "entry_mae", "mae",
-                                          "run_id", "trained_at", "model_path", "from_chain"])
+        for key, rows, first in groups:
+            best = math.inf
+            for i, (run_id, mae, trained_at, path) in enumerate(rows):
+                if mae < best:
+                    best = mae
+                    entry = _Champion.promote(None, mae, run_id, trained_at, path)
+                    _, end = _fold(rows[i + 1:], entry, threshold)
+                    out.append((key, int(first["segment"]), i, mae, end.mae, end.run_id,
+                                end.trained_at, end.path, end.from_chain,
+                                _none(first["start_mae"]), _none(first["start_trained_at"]),
+                                _none(first["start_path"])))
+        yield pd.DataFrame(out, columns=[f.split(" ")[0] for f in _SUMMARY_SCHEMA.split(", ")])
     return summarise
 
 
-_SUMMARY_SCHEMA = (
-    "model_key string, segment int, pos int, entry_mae double, " + _STATE
-)
-_START_SCHEMA = "model_key string, segment int, has_start boolean, " + _STATE
+def _edge_groups(groups):
+    """The first and the last group of a partition (once if they are the same)."""
+    first = last = None
+    for g in groups:
+        if first is None:
+            first = g
+        last = g
+    if first is not None:
+        yield first
+        if last is not first:
+            yield last
 
 
 def _stitch(threshold: float):
     def stitch(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["segment", "pos"], kind="mergesort")
-        key = pdf["model_key"].iloc[0]
-        mae = _none(pdf["start_mae"].iloc[0])
-        state = None if mae is None else {
-            "mae": mae, "run_id": None,
-            "trained_at": _none(pdf["start_trained_at"].iloc[0]),
-            "model_path": _none(pdf["start_path"].iloc[0]), "from_chain": False,
-        }
+        head = pdf.iloc[0]
+        state = _initial(head)
         out = []
-        for segment, rows in pdf.groupby("segment", sort=True):
-            out.append((key, int(segment), state is not None,
-                        *(_state_tuple(state))))
-            champ = None if state is None else state["mae"]
-            for r in rows.itertuples(index=False):
+        segments = sorted(set(pdf["segment"].tolist()))
+        for n, segment in enumerate(segments):
+            if n > 0:
+                out.append((head["model_key"], int(segment), state is not None,
+                            *(_as_tuple(state))))
+            champ = None if state is None else state.mae
+            for r in pdf[pdf["segment"] == segment].itertuples(index=False):
                 if _promotes(r.entry_mae, champ, threshold):
                     path = _none(r.model_path)
-                    from_chain = bool(r.from_chain)
-                    if not from_chain:
-                        path = None if state is None else state["model_path"]
-                    state = {"mae": r.mae, "run_id": int(r.run_id), "trained_at": r.trained_at,
-                             "model_path": path, "from_chain": True}
+                    if not bool(r.from_chain):
+                        path = None if state is None else state.path
+                    state = _Champion(r.mae, int(r.run_id), r.trained_at, path, True)
                     break
-        result = pd.DataFrame(out, columns=["model_key", "segment", "has_start", "mae", "run_id",
-                                            "trained_at", "model_path", "from_chain"])
-        result["run_id"] = result["run_id"].astype("Int64")
+        result = pd.DataFrame(out, columns=[f.split(" ")[0] for f in _START_SCHEMA.split(", ")])
+        result["s_run_id"] = result["s_run_id"].astype("Int64")
         return result
     return stitch
 
 
-def _state_tuple(state):
+def _as_tuple(state):
     if state is None:
-        return (None, None, None, None, None)
-    return (state["mae"], state["run_id"], state["trained_at"], state["model_path"],
-            state["from_chain"])
-
-
-_DECISION_SCHEMA = (
-    "run_id bigint, model_key string, promoted boolean, champion_mae double, segment int, "
-    "is_last boolean, end_mae double, end_run_id bigint, end_trained_at double, "
-    "end_path string"
-)
+        return (None, None, None, None)
+    return (state.mae, state.run_id, state.trained_at, state.path)
 
 
 def _replayer(threshold: float):
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ORDER, kind="mergesort").reset_index(drop=True)
-        first = pdf.iloc[0]
-        start = None
-        if bool(first["has_start"]):
-            run_id = _none(first["s_run_id"])
-            start = {"mae": first["s_mae"], "run_id": None if run_id is None else int(run_id),
-                     "trained_at": first["s_trained_at"], "model_path": _none(first["s_path"]),
-                     "from_chain": True}
-        decisions, end = _fold(pdf, start, threshold)
-        n = len(decisions)
-        rows = []
-        for i, (run_id, promoted, champ) in enumerate(decisions):
-            last = i == n - 1
-            end_state = _state_tuple(end) if last else (None,) * 5
-            rows.append((int(run_id), first["model_key"], bool(promoted), _none(champ),
-                         int(first["segment"]), last, *end_state[:4]))
-        out = pd.DataFrame(rows, columns=["run_id", "model_key", "promoted", "champion_mae",
-                                          "segment", "is_last", "end_mae", "end_run_id",
-                                          "end_trained_at", "end_path"])
-        out["end_run_id"] = out["end_run_id"].astype("Int64")
-        return out
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out = []
+        for key, rows, first in _groups(batches):
+            if _none(first.get("has_start")) is not None:
+                start = None
+                if bool(first["has_start"]):
+                    run_id = _none(first["s_run_id"])
+                    start = _Champion(first["s_mae"], None if run_id is None else int(run_id),
+                                      first["s_trained_at"], _none(first["s_model_path"]), True)
+            else:
+                start = _initial(first)
+            decisions, end = _fold(rows, start, threshold)
+            end_state = _as_tuple(end)
+            for i, (run_id, promoted, champ) in enumerate(decisions):
+                last = i == len(decisions) - 1
+                tail = end_state if last else (None,) * 4
+                out.append((run_id, key, promoted, champ, int(first["segment"]), last, *tail))
+        result = pd.DataFrame(out, columns=[f.split(" ")[0] for f in _DECISION_SCHEMA.split(", ")])
+        result["end_run_id"] = result["end_run_id"].astype("Int64")
+        yield result
     return replay
 
 
+def segment_runs(runs: DataFrame, champions: DataFrame) -> DataFrame:
+    """Runs with their key's starting champion, laid out in sorted segments."""
+    start = champions.select(
+        "model_key",
+        F.col("mae").alias("start_mae"),
+        F.col("trained_at").alias("start_trained_at"),
+        F.col("model_path").alias("start_path"),
+    )
+    laid_out = (
+        runs.select("model_key", "run_id", "mae", "trained_at", "model_path")
+        .join(start, "model_key", "left")
+        .repartitionByRange("model_key", *ORDER)
+        .sortWithinPartitions("model_key", *ORDER)
+        .withColumn("segment", F.spark_partition_id())
+    )
+    return storage.checkpointed(laid_out)
+
+
 def replay_promotions(runs: DataFrame, champions: DataFrame,
                       threshold: float = MIN_IMPROVEMENT_PCT) -> DataFrame:
     """Per-run decisions of a time-ordered replay, plus each segment's end state.
 
     Columns: run_id, model_key, promoted, champion_mae (the champion compared
-    against, NULL if none), and on the last run of each segment the
-    champion it ends with (end_*).
+    against, NULL if none), and on the last run of each segment the champion
+    it ends with (end_*).
     """
     ship_package(runs.sparkSession)
-    segmented = segment_runs(runs)
-    seg_cols = ["model_key", "segment", "run_id", "mae", "trained_at", "model_path"]
-    summaries = segmented.select(*seg_cols).groupBy("model_key", "segment").applyInPandas(
-        _summaries(threshold), _SUMMARY_SCHEMA
-    )
-    key_start = champions.select(
-        "model_key",
-        F.col("mae").alias("start_mae"),
-        F.col("trained_at").alias("start_trained_at"),
-        F.col("model_path").alias("start_path"),
-    )
-    starts = (
-        summaries.join(key_start, "model_key", "left")
-        .groupBy("model_key")
-        .applyInPandas(_stitch(threshold), _START_SCHEMA)
-    )
-    with_start = segmented.select(*seg_cols).join(
-        starts.select(
-            "model_key", "segment", "has_start",
-            F.col("mae").alias("s_mae"), F.col("run_id").alias("s_run_id"),
-            F.col("trained_at").alias("s_trained_at"), F.col("model_path").alias("s_path"),
-        ),
-        ["model_key", "segment"],
-        "left",
-    )
-    return with_start.groupBy("model_key", "segment").applyInPandas(
-        _replayer(threshold), _DECISION_SCHEMA
-    )
+    segmented = segment_runs(runs, champions)
+    summaries = segmented.mapInPandas(_summaries(threshold), _SUMMARY_SCHEMA)
+    starts = summaries.groupBy("model_key").applyInPandas(_stitch(threshold), _START_SCHEMA)
+    # At most one later-segment start per partition: bounded by the layout.
+    with_starts = segmented.join(F.broadcast(starts), ["model_key", "segment"], "left")
+    ordered = with_starts.sortWithinPartitions("model_key", *ORDER)
+    return ordered.mapInPandas(_replayer(threshold), _DECISION_SCHEMA)
 
 
 def final_champions(replayed: DataFrame, champions: DataFrame) -> DataFrame:
