@@ -43,7 +43,8 @@ def workspace(spark: SparkSession) -> str:
 
 def job_location(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Stable folder for a job's outputs over one input folder."""
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    source = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     return "/".join([workspace(spark), "shelfcast", digest, *parts])
 
 
@@ -53,7 +54,8 @@ def fresh_location(spark: SparkSession, *parts: str) -> str:
     return "/".join([workspace(spark), "shelfcast", "runs", *parts, stamp])
 
 
-def _path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """(FileSystem, Path) of ``path`` through the session's Hadoop configuration."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -61,7 +63,7 @@ def _path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -72,7 +74,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if absent)."""
-    fs, hpath = _path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
@@ -80,7 +82,7 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (staging areas only)."""
-    fs, hpath = _path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     fs.delete(hpath, True)
 
 

@@ -51,9 +51,11 @@ def load_raw_table(spark: SparkSession, raw: DataFrame, location: str,
     written files (Parquet footers, no full scan).
     """
     storage.write_table(raw.select(*RAW_COLUMNS), location)
+    name = f"`{namespace}`.`{table}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{table}` USING parquet LOCATION '{location}'"
-    )
-    spark.sql(f"REFRESH TABLE `{namespace}`.`{table}`")
-    return spark.table(f"`{namespace}`.`{table}`").count()
+    if spark.catalog.tableExists(f"{namespace}.{table}"):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    spark.sql(f"REFRESH TABLE {name}")
+    return spark.table(name).count()

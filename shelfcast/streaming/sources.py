@@ -21,7 +21,7 @@ def stream_files(spark: SparkSession, path: str, schema: StructType,
     file stream source watches folders.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    fs, hpath = storage._path(spark, path)
+    fs, hpath = storage.hadoop_path(spark, path)
     if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
         reader = reader.option("pathGlobFilter", os.path.basename(path.rstrip("/")))
         path = os.path.dirname(path.rstrip("/"))
