@@ -68,8 +68,13 @@ def promotion_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replayed.select("run_id", "model_key", "promoted", "champion_mae")
 
 
-def replay_final_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Champion of every key after replaying all runs in time order."""
+def replay_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Champion of every key after replaying all runs in time order.
+
+    The batch form of the streaming gate: one row per model key in either
+    table, with the final champion's MAE, time and model path and the run
+    that promoted it (NULL when the starting champion stands).
+    """
     champions = inputs.champion_metrics(spark, tables_dir)
     replayed = replay.replay_promotions(_runs(spark, tables_dir), champions)
     return replay.final_champions(replayed, champions)
