@@ -125,6 +125,28 @@ def offending_rows(df: DataFrame, checks: list[Check]) -> DataFrame:
     return flagged.where(F.size("failed_checks") > 0)
 
 
+def counts_from_offending(offending: DataFrame, checks: list[Check]) -> DataFrame:
+    """Report of row-level checks computed from their offending rows alone.
+
+    Every failing row is among the offending rows, tagged with the checks it
+    fails, so the checked table itself need not be scanned again.
+    """
+    aggs = [
+        F.count_if(F.array_contains("failed_checks", c.name)).alias(f"_c{i}")
+        for i, c in enumerate(checks)
+    ]
+    rows = ", ".join(f"'{c.table}', '{c.name}', `_c{i}`" for i, c in enumerate(checks))
+    report = offending.agg(*aggs).select(
+        F.expr(f"stack({len(checks)}, {rows}) as (table_name, check_name, failures)")
+    )
+    return report.select(
+        "table_name",
+        "check_name",
+        F.col("failures").cast("bigint").alias("failures"),
+        (F.col("failures") == 0).alias("passed"),
+    )
+
+
 def rows_in_repeated_combinations(df: DataFrame, check: Check) -> DataFrame:
     """Rows whose checked combination occurs more than once, with the check."""
     keys = repeated_values(df, check.columns, ignore_nulls=check.kind == "unique")

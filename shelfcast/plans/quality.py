@@ -19,19 +19,23 @@ from shelfcast.plans.oracle_sql import (
 from shelfcast.sources import storage
 
 
-def _quarantine(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame) -> None:
-    storage.write_table(rows, storage.job_location(spark, tables_dir, "quarantine", name))
+def _quarantine(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Write offending rows to a quarantine table and return them as stored."""
+    path = storage.job_location(spark, tables_dir, "quarantine", name)
+    storage.write_table(rows, path)
+    return spark.read.parquet(path)
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts of the filled raw columns of the older extract.
 
-    The offending rows are written to a quarantine table beside the counts.
+    The offending rows are written to a quarantine table beside the counts,
+    and the counts are taken from the quarantine: one scan of the extract.
     """
     legacy = inputs.legacy_lines(spark, tables_dir)
     checks = [quality.not_null("legacy", c) for c in ("invoice", "quantity", "price", "invoice_ts")]
-    _quarantine(spark, tables_dir, "check_not_null", quality.offending_rows(legacy, checks))
-    report = quality.run_checks({"legacy": legacy}, checks)
+    stored = _quarantine(spark, tables_dir, "check_not_null", quality.offending_rows(legacy, checks))
+    report = quality.counts_from_offending(stored, checks)
     return report.select(
         F.element_at(F.split("check_name", ":"), 2).alias("column_name"), "failures", "passed"
     )
@@ -47,10 +51,13 @@ def check_accepted_range(spark: SparkSession, tables_dir: str) -> DataFrame:
         quality.accepted_range("invoice_lines", "price", 0, inclusive=False),
     ]
     tables = {"demand_history": demand, "invoice_lines": lines}
+    reports = []
     for name, df in tables.items():
         mine = [c for c in checks if c.table == name]
-        _quarantine(spark, tables_dir, f"check_accepted_range_{name}", quality.offending_rows(df, mine))
-    report = quality.run_checks(tables, checks)
+        stored = _quarantine(spark, tables_dir, f"check_accepted_range_{name}",
+                             quality.offending_rows(df, mine))
+        reports.append(quality.counts_from_offending(stored, mine))
+    report = reports[0].unionByName(reports[1])
     return report.select(
         "table_name",
         F.element_at(F.split("check_name", ":"), 2).alias("column_name"),
