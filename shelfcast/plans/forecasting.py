@@ -34,7 +34,8 @@ def train_challenger_on(spark: SparkSession, frame: DataFrame, location: str,
     ``frame`` is a stored feature frame. Fails before fitting when the split
     is too small. The model is fitted on training rows only and never on
     the holdout, and no future date is forecast. The report is written to
-    the metrics store and returned as read back from it.
+    the metrics store and returned as read back from it, with the model key
+    and the path of the saved model bundle.
     """
     split = _split(frame)
     evaluation.require_sufficient_split(split)
@@ -49,19 +50,30 @@ def train_challenger_on(spark: SparkSession, frame: DataFrame, location: str,
     store = f"{location}/metrics/{storage.version_name()}"
     metrics.write_records(record, store, mode="errorifexists")
     stored = spark.read.json(store)
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in TRAINING_REPORT_SCHEMA.fields])
+    return stored.select(
+        F.col("model_key").cast("string") if "model_key" in stored.columns
+        else F.lit(None).cast("string").alias("model_key"),
+        *[F.col(f.name).cast(f.dataType) for f in TRAINING_REPORT_SCHEMA.fields],
+        F.col("model_path").cast("string"),
+    )
+
+
+def _report_only(record: DataFrame) -> DataFrame:
+    return record.select(*TRAINING_REPORT_SCHEMA.fieldNames())
 
 
 def train_challenger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the challenger on the top-50 daily fact of the current export."""
     location = storage.job_location(spark, tables_dir, "challenger")
-    return train_challenger_on(spark, top_feature_frame(spark, tables_dir), location)
+    return _report_only(train_challenger_on(spark, top_feature_frame(spark, tables_dir), location))
 
 
 def history_train_challenger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the challenger over every series of the demand feed."""
     location = storage.job_location(spark, tables_dir, "history_challenger")
-    return train_challenger_on(spark, history_feature_frame(spark, tables_dir), location)
+    return _report_only(
+        train_challenger_on(spark, history_feature_frame(spark, tables_dir), location)
+    )
 
 
 def _fit_on(frame: DataFrame):

@@ -79,13 +79,11 @@ def run_weekly_retrain(spark: SparkSession, export: DataFrame, champions: DataFr
     frame = _once(spark, f"{location}/features", features)
 
     def train(path: str) -> None:
-        report = train_challenger_on(spark, frame, f"{location}/challenger", model_key)
-        storage.write_table(report.withColumn("model_key", F.lit(model_key)), path)
+        record = train_challenger_on(spark, frame, f"{location}/challenger", model_key)
+        storage.write_table(record, path)
 
     report = _once(spark, f"{location}/steps/challenger_report", train)
-    challenger = report.withColumn("run_id", F.lit(None).cast("bigint")).withColumn(
-        "model_path", F.lit(None).cast("string")
-    )
+    challenger = report.withColumn("run_id", F.lit(None).cast("bigint"))
 
     def gate(path: str) -> None:
         storage.write_table(decide(challenger, champions), path)
@@ -93,9 +91,8 @@ def run_weekly_retrain(spark: SparkSession, export: DataFrame, champions: DataFr
     decision = _once(spark, f"{location}/steps/decision", gate)
     if decision.first()["promoted"]:  # one row
         def publish(path: str) -> None:
-            bundle = storage.latest_version(spark, f"{location}/challenger/models")
-            latest = challenger.withColumn("model_path", F.lit(bundle))
-            new = promoted_champions(latest, champions).select(*CHAMPION_COLUMNS)
+            # The challenger's model bundle was saved with its report.
+            new = promoted_champions(challenger, champions).select(*CHAMPION_COLUMNS)
             storage.write_version(new, f"{location}/champion_metrics")
             storage.write_table(spark.createDataFrame([(True,)], "published boolean"), path)
 

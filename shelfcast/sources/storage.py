@@ -42,10 +42,16 @@ def workspace(spark: SparkSession) -> str:
 
 
 def job_location(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """Stable folder for a job's outputs over one input folder."""
+    """Stable folder for a job's outputs over one input folder.
+
+    The library version is part of the path, so snapshots, checkpoints and
+    tables written by another version of the code are never picked up.
+    """
+    from shelfcast import __version__
+
     source = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return "/".join([workspace(spark), "shelfcast", digest, *parts])
+    return "/".join([workspace(spark), "shelfcast", f"v{__version__}", digest, *parts])
 
 
 def fresh_location(spark: SparkSession, *parts: str) -> str:
