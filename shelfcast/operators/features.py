@@ -5,13 +5,12 @@ and rolling means count rows, not calendar days: a sparse series (no row on
 days without sales) is used as it is, and a row's features depend only on
 earlier rows of its own series.
 
-Plan shape. All lags and rolling means share one window specification, so
-Spark evaluates them with one sort inside one shuffle by ``stock_code``.
-The de-duplication of repeated feed rows runs on that same partitioning
-(``repartition`` by series first), so the whole frame costs one shuffle of
-the daily rows. A series has at most one row per day, which bounds the size
-of every window partition by the length of the calendar, however skewed
-the sales are.
+Plan shape. Repeated feed rows are dropped first, with map-side partial
+de-duplication, so copies of one row never pile up in one task however
+many there are. All lags and rolling means then share one window
+specification, which Spark evaluates with one sort inside one shuffle by
+``stock_code``. A series has at most one row per day, which bounds every
+window partition by the length of the calendar, however skewed the sales.
 """
 
 from __future__ import annotations
@@ -46,13 +45,12 @@ def series_window():
 
 
 def distinct_daily_rows(daily: DataFrame) -> DataFrame:
-    """One row per (series, day), laid out by series for the window.
+    """One row per (series, day).
 
     Repeated rows of a feed are identical copies, so keeping one per key is
-    exact. Partitioning by series first lets the de-duplication and the
-    series window run without a second shuffle.
+    exact. Each task drops its own copies before the shuffle.
     """
-    return daily.repartition(SERIES).dropDuplicates([SERIES, ORDER])
+    return daily.dropDuplicates([SERIES, ORDER])
 
 
 def lag_columns(lags=LAGS) -> list[Column]:
