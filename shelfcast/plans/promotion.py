@@ -21,9 +21,15 @@ def promotion_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The champion table after gating each key's latest run."""
+    """The champion table after gating each key's latest run.
+
+    Written as a new version beside the earlier ones (never in place) and
+    returned as stored; a rejected challenger leaves its key's row as it was.
+    """
     latest = promotion.latest_runs(_runs(spark, tables_dir))
-    return promotion.promoted_champions(latest, inputs.champion_metrics(spark, tables_dir))
+    new = promotion.promoted_champions(latest, inputs.champion_metrics(spark, tables_dir))
+    base = f"{storage.job_location(spark, tables_dir, 'promotion')}/applied_champions"
+    return spark.read.parquet(storage.write_version(new.select(*CHAMPION_COLUMNS), base))
 
 
 def publish_gate(spark: SparkSession, latest: DataFrame, champions: DataFrame,
