@@ -78,7 +78,7 @@ def check_unique_combination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_values(demand, ["stock_code", "invoice_date"])
 
 
-def pipeline_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def _pipeline_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The four checked tables of a run over the current export."""
     raw = inputs.raw_lines(spark, tables_dir)
     staged = clean_op(raw)
@@ -96,7 +96,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the report; ``quality.enforce`` turns a failure into an error,
     which is how a training run stops before it trains.
     """
-    return quality.run_checks(pipeline_tables(spark, tables_dir), quality.PIPELINE_CHECKS)
+    return quality.run_checks(_pipeline_tables(spark, tables_dir), quality.PIPELINE_CHECKS)
 
 
 def history_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
