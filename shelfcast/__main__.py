@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files shelfcast.zip -m shelfcast daily_sales /data/tables \\
+    spark-submit --py-files shelfcast.zip shelfcast/__main__.py daily_sales /data/tables \\
         --output /data/out/daily_sales
 
 Without ``--output`` the first rows are printed. The session is the one

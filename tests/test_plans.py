@@ -91,3 +91,13 @@ def test_lags_and_means_match_brute_force(spark, groups, partitions):
                 assert means[key][name] is None
             else:
                 assert abs(means[key][name] - value) < 1e-9
+
+
+def test_command_line_lists_every_job():
+    from shelfcast.__main__ import available_jobs
+
+    jobs = available_jobs()
+    for name in ("clean_transactions", "daily_sales", "weekly_retrain", "promotion_replay",
+                 "streaming_daily_sales", "history_train_challenger", "replay_champions"):
+        assert name in jobs
+    assert "_pipeline_tables" not in jobs
