@@ -50,14 +50,14 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shelfcast", description="Run a shelfcast job.")
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("tables_dir", help="folder with one Parquet dataset per input table")
-    parser.add_argument("--output", help="write the result here as Parquet (replaced whole)")
+    parser.add_argument("--output", help="write the result here as Parquet (must not exist)")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"shelfcast-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -101,11 +101,11 @@ def save_bundle(model: PipelineModel, dictionary: DataFrame, base: str,
     spark = dictionary.sparkSession
     path = f"{base.rstrip('/')}/{storage.version_name()}"
     model.write().save(f"{path}/model")
-    storage.write_table(dictionary.select("stock_code", "series_id"), f"{path}/series_dictionary")
+    storage.write_new(dictionary.select("stock_code", "series_id"), f"{path}/series_dictionary")
     order = spark.createDataFrame(
         [(i + 1, name) for i, name in enumerate(features)], "position int, feature string"
     )
-    storage.write_table(order.coalesce(1), f"{path}/features")
+    storage.write_new(order.coalesce(1), f"{path}/features")
     return path
 
 

@@ -30,7 +30,7 @@ def upsert_daily_fact(spark: SparkSession, batch: DataFrame, target_path: str) -
     """Merge ``batch`` into the day-partitioned fact at ``target_path``."""
     staging = storage.fresh_location(spark, "upsert-staging")
     target = spark.read.parquet(target_path)
-    storage.write_table(merged_days(target, batch), staging)
+    storage.write_new(merged_days(target, batch), staging)
     (
         spark.read.parquet(staging)
         .select(*DAILY_COLUMNS)

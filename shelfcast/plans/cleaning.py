@@ -47,8 +47,7 @@ def cleaning_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     quarantine = storage.job_location(spark, tables_dir, "quarantine", "cleaning_rejects")
     rejected = cleaning.rejected_lines(inputs.raw_lines(spark, tables_dir))
-    storage.write_table(rejected, quarantine)
-    return cleaning.rejection_counts(spark.read.parquet(quarantine))
+    return cleaning.rejection_counts(storage.store(spark, rejected, quarantine))
 
 
 CLEAN_TRANSACTIONS_SQL = "with" + STAGED_LINES + "\nselect * from staged"

@@ -14,18 +14,14 @@ from shelfcast.sources.schemas import DAILY_COLUMNS
 
 def history_feature_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the demand feed's feature frame and store it for training."""
-    path = storage.job_location(spark, tables_dir, "features", "history_feature_frame")
-    frame = features.feature_frame(inputs.demand_feed(spark, tables_dir))
-    storage.write_table(frame, path)
-    return spark.read.parquet(path)
+    base = storage.job_location(spark, tables_dir, "features", "history_feature_frame")
+    return storage.store(spark, features.feature_frame(inputs.demand_feed(spark, tables_dir)), base)
 
 
 def feature_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature frame of the top-50 daily sales fact, stored for training."""
-    path = storage.job_location(spark, tables_dir, "features", "feature_frame")
-    fact = daily_sales_job(spark, tables_dir)
-    storage.write_table(features.feature_frame(fact), path)
-    return spark.read.parquet(path)
+    base = storage.job_location(spark, tables_dir, "features", "feature_frame")
+    return storage.store(spark, features.feature_frame(daily_sales_job(spark, tables_dir)), base)
 
 
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,9 +42,8 @@ def series_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number the feed's series and store the dictionary for the model."""
-    path = storage.job_location(spark, tables_dir, "features", "series_dictionary")
-    storage.write_table(features.series_ids(inputs.demand_feed(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    base = storage.job_location(spark, tables_dir, "features", "series_dictionary")
+    return storage.store(spark, features.series_ids(inputs.demand_feed(spark, tables_dir)), base)
 
 
 def attach_series_id(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,8 +58,8 @@ def union_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw snapshot of the current export: reused when committed."""
     export = read_table(spark, tables_dir, "invoice_lines")
-    path = storage.job_location(spark, tables_dir, "raw_snapshot")
-    return raw_snapshot_op(spark, export, path)
+    base = storage.job_location(spark, tables_dir, "raw_snapshot")
+    return raw_snapshot_op(spark, export, base)
 
 
 def load_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:

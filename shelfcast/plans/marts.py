@@ -28,9 +28,8 @@ def description_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the product dimension, replacing the previous one."""
-    path = storage.job_location(spark, tables_dir, "marts", "dim_product")
-    storage.write_table(marts.product_dimension(inputs.staged_lines(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    base = storage.job_location(spark, tables_dir, "marts", "dim_product")
+    return storage.store(spark, marts.product_dimension(inputs.staged_lines(spark, tables_dir)), base)
 
 
 def description_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,39 +71,38 @@ def approx_daily_distinct_orders(spark: SparkSession, tables_dir: str) -> DataFr
     return marts.approx_daily_distinct_orders(inputs.staged_lines(spark, tables_dir))
 
 
-def _store_fact(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
-    storage.write_table(fact.select(*DAILY_COLUMNS), path)
-    return spark.read.parquet(path)
+def _store_fact(spark: SparkSession, fact: DataFrame, base: str) -> DataFrame:
+    return storage.store(spark, fact.select(*DAILY_COLUMNS), base)
 
 
 def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the daily fact of the 50 best sellers."""
-    path = storage.job_location(spark, tables_dir, "marts", "fct_daily_sales")
+    base = storage.job_location(spark, tables_dir, "marts", "fct_daily_sales")
     fact = marts.top_daily_sales(inputs.staged_lines(spark, tables_dir))
-    return _store_fact(spark, fact, path)
+    return _store_fact(spark, fact, base)
 
 
 def daily_sales_all_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the daily fact of every cleaned product."""
-    path = storage.job_location(spark, tables_dir, "marts", "fct_daily_sales_all")
-    return _store_fact(spark, marts.daily_sales(inputs.staged_lines(spark, tables_dir)), path)
+    base = storage.job_location(spark, tables_dir, "marts", "fct_daily_sales_all")
+    return _store_fact(spark, marts.daily_sales(inputs.staged_lines(spark, tables_dir)), base)
 
 
 def build_marts(spark: SparkSession, staged: DataFrame, location: str) -> dict[str, str]:
     """Expose staged lines as a view; write the dimension and the fact.
 
-    Returns the table paths. Both marts read the view, so the cleaning rules
-    are stated once and inlined into each plan by the optimizer.
+    Each mart is written as a new version of its table under ``location``;
+    returns the paths written. Both marts read the view, so the cleaning
+    rules are stated once and inlined into each plan by the optimizer.
     """
     staged.createOrReplaceTempView(STAGED_VIEW)
     view = spark.table(STAGED_VIEW)
-    paths = {
-        "dim_product": f"{location}/dim_product",
-        "fct_daily_sales": f"{location}/fct_daily_sales",
+    return {
+        "dim_product": storage.write_version(
+            marts.product_dimension(view), f"{location}/dim_product"),
+        "fct_daily_sales": storage.write_version(
+            marts.top_daily_sales(view).select(*DAILY_COLUMNS), f"{location}/fct_daily_sales"),
     }
-    storage.write_table(marts.product_dimension(view), paths["dim_product"])
-    storage.write_table(marts.top_daily_sales(view).select(*DAILY_COLUMNS), paths["fct_daily_sales"])
-    return paths
 
 
 def mart_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -128,8 +126,7 @@ def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     location = storage.job_location(spark, tables_dir, "backfill")
     stacked = union_op(inputs.legacy_lines(spark, tables_dir), inputs.raw_lines(spark, tables_dir))
-    storage.write_table(stacked.select(*RAW_COLUMNS), f"{location}/raw_transactions")
-    raw = spark.read.parquet(f"{location}/raw_transactions")
+    raw = storage.store(spark, stacked.select(*RAW_COLUMNS), f"{location}/raw_transactions")
     paths = build_marts(spark, clean_op(raw), location)
     return spark.read.parquet(paths["fct_daily_sales"])
 
@@ -144,10 +141,11 @@ def daily_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     so the fact is never read and overwritten by one job. Rerunning with
     the same batch rewrites the same days with the same rows.
     """
-    target = storage.job_location(spark, tables_dir, "marts", "fct_daily_sales_all_by_day")
-    if not storage.is_committed(spark, target):
+    base = storage.job_location(spark, tables_dir, "marts", "fct_daily_sales_all_by_day")
+    target = storage.latest_version(spark, base)
+    if target is None:
         fact = marts.daily_sales(inputs.staged_lines(spark, tables_dir))
-        storage.write_table(fact.select(*DAILY_COLUMNS), target, partition_by=["invoice_date"])
+        target = storage.write_version(fact.select(*DAILY_COLUMNS), base, ["invoice_date"])
     batch = marts.daily_sales(clean_op(inputs.legacy_lines(spark, tables_dir)))
     upsert_daily_fact(spark, batch, target)
     return spark.read.parquet(target).select(*DAILY_COLUMNS)

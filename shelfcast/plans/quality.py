@@ -21,9 +21,7 @@ from shelfcast.sources import storage
 
 def _quarantine(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame) -> DataFrame:
     """Write offending rows to a quarantine table and return them as stored."""
-    path = storage.job_location(spark, tables_dir, "quarantine", name)
-    storage.write_table(rows, path)
-    return spark.read.parquet(path)
+    return storage.store(spark, rows, storage.job_location(spark, tables_dir, "quarantine", name))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,10 +36,15 @@ from shelfcast.sources.tables import load_raw_table, raw_snapshot, read_table
 DEFAULT_MODEL_KEY = "weekly-top50"
 
 
-def _once(spark: SparkSession, path: str, build) -> DataFrame:
-    """Run ``build(path)`` unless ``path`` already holds a committed table."""
-    if not storage.is_committed(spark, path):
-        build(path)
+def _step(spark: SparkSession, base: str, make) -> DataFrame:
+    """The stored output of a step, computing and storing it only if absent.
+
+    ``make()`` returns the DataFrame to store; it runs only when ``base``
+    holds no committed version yet, which is what makes a rerun resume.
+    """
+    path = storage.latest_version(spark, base)
+    if path is None:
+        path = storage.write_version(make(), base)
     return spark.read.parquet(path)
 
 
@@ -47,58 +52,53 @@ def run_weekly_retrain(spark: SparkSession, export: DataFrame, champions: DataFr
                        location: str, model_key: str = DEFAULT_MODEL_KEY) -> DataFrame:
     """Run (or resume) one weekly retrain in ``location``; returns its summary."""
     raw = raw_snapshot(spark, export, f"{location}/raw_snapshot")
+    raw_base = f"{location}/raw_transactions"
 
-    def load(path: str) -> None:
-        n = load_raw_table(spark, raw, f"{location}/raw_transactions")
-        storage.write_table(spark.createDataFrame([(n,)], "rows_loaded bigint"), path)
+    def load() -> DataFrame:
+        n = load_raw_table(spark, raw, raw_base)
+        return spark.createDataFrame([(n,)], "rows_loaded bigint")
 
-    rows_loaded = _once(spark, f"{location}/steps/raw_loaded", load).first()["rows_loaded"]
-    raw_table = spark.read.parquet(f"{location}/raw_transactions")
+    rows_loaded = _step(spark, f"{location}/steps/raw_loaded", load).first()["rows_loaded"]
+    raw_table = spark.read.parquet(storage.latest_version(spark, raw_base))
 
     marts_dir = f"{location}/marts"
-    if not (storage.is_committed(spark, f"{marts_dir}/dim_product")
-            and storage.is_committed(spark, f"{marts_dir}/fct_daily_sales")):
-        build_marts(spark, clean_transactions(raw_table), marts_dir)
-    dim = spark.read.parquet(f"{marts_dir}/dim_product")
-    fact = spark.read.parquet(f"{marts_dir}/fct_daily_sales")
-
-    def check(path: str) -> None:
+    dim_path = storage.latest_version(spark, f"{marts_dir}/dim_product")
+    fact_path = storage.latest_version(spark, f"{marts_dir}/fct_daily_sales")
+    if dim_path is None or fact_path is None:
+        paths = build_marts(spark, clean_transactions(raw_table), marts_dir)
+        dim_path, fact_path = paths["dim_product"], paths["fct_daily_sales"]
+    dim = spark.read.parquet(dim_path)
+    fact = spark.read.parquet(fact_path)
+
+    def check() -> DataFrame:
         tables = {
             "raw_transactions": raw_table,
             "stg_transactions": clean_transactions(raw_table),
             "dim_product": dim,
             "fct_daily_sales": fact,
         }
-        storage.write_table(quality.run_checks(tables, quality.PIPELINE_CHECKS), path)
-
-    quality.enforce(_once(spark, f"{location}/steps/quality_report", check))
-
-    def features(path: str) -> None:
-        storage.write_table(feature_frame(fact), path)
+        return quality.run_checks(tables, quality.PIPELINE_CHECKS)
 
-    frame = _once(spark, f"{location}/features", features)
+    quality.enforce(_step(spark, f"{location}/steps/quality_report", check))
 
-    def train(path: str) -> None:
-        record = train_challenger_on(spark, frame, f"{location}/challenger", model_key)
-        storage.write_table(record, path)
-
-    report = _once(spark, f"{location}/steps/challenger_report", train)
+    frame = _step(spark, f"{location}/features", lambda: feature_frame(fact))
+    report = _step(
+        spark,
+        f"{location}/steps/challenger_report",
+        lambda: train_challenger_on(spark, frame, f"{location}/challenger", model_key),
+    )
     challenger = report.withColumn("run_id", F.lit(None).cast("bigint"))
-
-    def gate(path: str) -> None:
-        storage.write_table(decide(challenger, champions), path)
-
-    decision = _once(spark, f"{location}/steps/decision", gate)
-    if decision.first()["promoted"]:  # one row
-        def publish(path: str) -> None:
+    decision = _step(spark, f"{location}/steps/decision", lambda: decide(challenger, champions))
+    outcome = decision.first()  # the one decision row of this run
+    if outcome["promoted"]:
+        def publish() -> DataFrame:
             # The challenger's model bundle was saved with its report.
             new = promoted_champions(challenger, champions).select(*CHAMPION_COLUMNS)
             storage.write_version(new, f"{location}/champion_metrics")
-            storage.write_table(spark.createDataFrame([(True,)], "published boolean"), path)
+            return spark.createDataFrame([(True,)], "published boolean")
 
-        _once(spark, f"{location}/steps/published", publish)
+        _step(spark, f"{location}/steps/published", publish)
 
-    outcome = decision.first()  # the one decision row of this run
     return report.select(
         F.lit(rows_loaded).cast("bigint").alias("rows_loaded"),
         "n_series", "n_train", "n_test", "baseline_mae", "mae",

@@ -92,14 +92,14 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Replace the Parquet table at ``path`` whole."""
+def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` to a path that must not exist yet; returns the path."""
     if partition_by:
         # One task per partition value: one file per folder, not one per task.
-        writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        writer = df.repartition(*partition_by).write.partitionBy(*partition_by)
     else:
-        writer = df.write.mode("overwrite")
-    writer.parquet(path)
+        writer = df.write
+    writer.mode("errorifexists").parquet(path)
     return path
 
 
@@ -108,11 +108,21 @@ def version_name() -> str:
     return f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, base: str) -> str:
-    """Write ``df`` as a new version under ``base``; never touches old ones."""
-    path = f"{base.rstrip('/')}/{version_name()}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+def write_version(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version under ``base``; never touches old ones.
+
+    The newest committed version is the table's current content, so a
+    write replaces the table for new readers while DataFrames already
+    reading an older version stay valid. Pruning old versions is left to
+    the storage retention policy.
+    """
+    return write_new(df, f"{base.rstrip('/')}/{version_name()}", partition_by)
+
+
+def store(spark: SparkSession, df: DataFrame, base: str,
+          partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``base`` and read it back."""
+    return spark.read.parquet(write_version(df, base, partition_by))
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:

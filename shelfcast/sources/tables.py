@@ -27,30 +27,33 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def raw_snapshot(spark: SparkSession, export: DataFrame, snapshot_path: str,
+def raw_snapshot(spark: SparkSession, export: DataFrame, snapshot_base: str,
                  refresh: bool = False) -> DataFrame:
     """Reuse a committed raw snapshot, or normalise ``export`` and store it.
 
-    A committed snapshot is returned as stored: it is neither validated nor
-    expired, and the export is not read. A snapshot whose write did not
-    finish counts as absent. ``refresh=True`` rebuilds it regardless.
+    Snapshots are versions under ``snapshot_base``. The newest committed one
+    is returned as stored: it is neither validated nor expired, and the
+    export is not read. A snapshot whose write did not finish has no commit
+    marker and counts as absent. ``refresh=True`` stores a new one.
     """
-    if refresh or not storage.is_committed(spark, snapshot_path):
+    current = None if refresh else storage.latest_version(spark, snapshot_base)
+    if current is None:
         normalised = normalise_transactions(export).select(*RAW_COLUMNS)
-        storage.write_table(normalised, snapshot_path)
-    return spark.read.parquet(snapshot_path).select(*RAW_COLUMNS)
+        current = storage.write_version(normalised, snapshot_base)
+    return spark.read.parquet(current).select(*RAW_COLUMNS)
 
 
-def load_raw_table(spark: SparkSession, raw: DataFrame, location: str,
+def load_raw_table(spark: SparkSession, raw: DataFrame, base: str,
                    namespace: str = "raw", table: str = "raw_transactions") -> int:
     """Replace the raw transactions table whole and return its row count.
 
-    The namespace is created when absent; the table is an external Parquet
-    table at ``location``, so a rerun in a new session replaces the same
-    files and registers the same table. The count is read back from the
+    The rows are written as a new version under ``base`` and the catalog
+    table (an external Parquet table, in a namespace created when absent)
+    is pointed at it, so the switch is one metadata change and nothing of
+    an earlier load is visible afterwards. The count is read back from the
     written files (Parquet footers, no full scan).
     """
-    storage.write_table(raw.select(*RAW_COLUMNS), location)
+    location = storage.write_version(raw.select(*RAW_COLUMNS), base)
     name = f"`{namespace}`.`{table}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     if spark.catalog.tableExists(f"{namespace}.{table}"):

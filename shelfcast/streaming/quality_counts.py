@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import RULE_ORDER, rejection_rules
+from shelfcast.sources import storage
 from shelfcast.sources.invoices import normalise_transactions
 from shelfcast.sources.schemas import EXPORT_SCHEMA
 from shelfcast.streaming.sources import run_to_completion, stream_files
@@ -28,8 +29,9 @@ def count_rejections(spark: SparkSession, export_path: str, counts_path: str,
     """Keep the six running counts current; returns them.
 
     The counts are a streaming aggregation over six keys, kept in the state
-    store of the checkpoint; each batch overwrites the stored counts with the
-    complete current table, so a replayed batch writes the same values.
+    store of the checkpoint. Each batch stores the complete current counts
+    in its own folder (a replayed batch rewrites only its own folder, with
+    the same values); the newest committed batch folder holds the counts.
     """
     lines = normalise_transactions(stream_files(spark, export_path, EXPORT_SCHEMA))
     counts = rule_flags(lines).groupBy("rule").agg(
@@ -37,7 +39,7 @@ def count_rejections(spark: SparkSession, export_path: str, counts_path: str,
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(counts_path)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id:012d}")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -45,7 +47,16 @@ def count_rejections(spark: SparkSession, export_path: str, counts_path: str,
         .option("checkpointLocation", checkpoint)
     )
     run_to_completion(writer)
-    return spark.read.parquet(counts_path)
+    return latest_counts(spark, counts_path)
+
+
+def latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The counts stored by the newest committed batch."""
+    for name in reversed(storage.list_children(spark, counts_path)):
+        path = f"{counts_path}/{name}"
+        if name.startswith("batch=") and storage.is_committed(spark, path):
+            return spark.read.parquet(path)
+    raise FileNotFoundError(f"no committed counts under {counts_path}")
 
 
 RULES_AND_ROWS = ("rows_seen",) + RULE_ORDER

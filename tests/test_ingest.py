@@ -91,10 +91,11 @@ def test_snapshot_is_reused_without_reading_the_export(spark, tmp_path):
 def test_unfinished_snapshot_counts_as_absent(spark, tmp_path):
     cols = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price",
             "CustomerID", "Country"]
-    path = str(tmp_path / "snapshot")
-    spark.createDataFrame([ROW], cols).write.parquet(path)
-    storage.remove_own(spark, path + "/_SUCCESS")  # as if the write had died
-    assert raw_snapshot(spark, spark.createDataFrame([ROW] * 3, cols), path).count() == 3
+    base = str(tmp_path / "snapshot")
+    partial = f"{base}/{storage.version_name()}"
+    spark.createDataFrame([ROW], cols).write.parquet(partial)
+    storage.remove_own(spark, partial + "/_SUCCESS")  # as if the write had died
+    assert raw_snapshot(spark, spark.createDataFrame([ROW] * 3, cols), base).count() == 3
 
 
 def test_load_raw_table_replaces_whole(spark, tmp_path):
