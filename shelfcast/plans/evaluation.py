@@ -10,14 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import evaluation
-from shelfcast.plans.features import history_feature_frame
+from shelfcast.operators import evaluation, features
+from shelfcast.plans import inputs
 from shelfcast.plans.oracle_sql import DEMAND_SPLIT
 
 
 def history_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored demand feature frame with its holdout flag."""
-    return evaluation.time_holdout_split(history_feature_frame(spark, tables_dir))
+    """The demand feed's feature frame with its holdout flag.
+
+    The frame is built in the same plan: the cutoff's scalar subquery and
+    the rows share the frame's shuffle (Spark reuses the exchange), so
+    nothing is stored for an evaluation.
+    """
+    return evaluation.time_holdout_split(features.feature_frame(inputs.demand_feed(spark, tables_dir)))
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:

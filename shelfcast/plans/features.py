@@ -57,7 +57,7 @@ def drop_warmup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.feature_matrix(history_feature_frame(spark, tables_dir))
+    return features.feature_matrix(features.feature_frame(inputs.demand_feed(spark, tables_dir)))
 
 
 def distinct_series(spark: SparkSession, tables_dir: str) -> DataFrame:
