@@ -101,3 +101,32 @@ def test_command_line_lists_every_job():
                  "streaming_daily_sales", "history_train_challenger", "replay_champions"):
         assert name in jobs
     assert "_pipeline_tables" not in jobs
+
+
+def test_partitioning_does_not_change_results(spark, tables_dir):
+    """The same lines split 1 or 11 ways give the same marts and features."""
+    from shelfcast.operators.cleaning import clean_transactions
+
+    raw = inputs.raw_lines(spark, tables_dir)
+    demand = inputs.demand_feed(spark, tables_dir)
+
+    def results(n: int):
+        staged = clean_transactions(raw.repartition(n))
+        frame = features.feature_frame(demand.repartition(n))
+        return [
+            sorted(marts.top_daily_sales(staged).collect()),
+            sorted(marts.product_dimension(staged).collect(),
+                   key=lambda r: (r[0], r[1] is None, r[1] or "")),
+            sorted(frame.collect()),
+        ]
+
+    one, many = results(1), results(11)
+    for a, b in zip(one, many):
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            assert x.asDict().keys() == y.asDict().keys()
+            for k in x.asDict():
+                if isinstance(x[k], float):
+                    assert abs(x[k] - y[k]) <= 1e-9 * max(1.0, abs(x[k])), k
+                else:
+                    assert x[k] == y[k], k
