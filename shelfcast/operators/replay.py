@@ -14,7 +14,10 @@ may hold a large share of all runs, so no task may hold a whole key:
    larger one does, the first promotion in a segment is always at a new
    running minimum of the segment's MAEs, so the summary lists those
    minima, each with the champion the segment ends with when the chain of
-   promotions starts there.
+   promotions starts there. One pass from the right computes every
+   chain's end (see ``_chain_ends``), so a summary costs O(n log n); its
+   size is the number of running minima, small unless the MAEs of a
+   segment improve at almost every run.
 3. A key's summaries are folded in segment order, giving the champion each
    later segment starts with. There is at most one such start per
    partition, so the starts are broadcast, a size bounded by the partition
@@ -71,7 +74,12 @@ def _promotes(challenger: float, champion, threshold: float) -> bool:
 
 
 class _Champion:
-    """The current champion: its MAE, run, time and model path."""
+    """The current champion: its MAE, run, time and model path.
+
+    ``from_chain`` tells whether the path came from a run replayed here
+    (false while it is still the path of the champion the replay started
+    from, which a segment summary does not know yet).
+    """
 
     __slots__ = ("mae", "run_id", "trained_at", "path", "from_chain")
 
@@ -79,11 +87,12 @@ class _Champion:
         self.mae, self.run_id, self.trained_at = mae, run_id, trained_at
         self.path, self.from_chain = path, from_chain
 
-    def promote(self_or_none, mae, run_id, trained_at, path):
-        """The champion after promoting a run; a run without a model keeps the path."""
-        if path is None and self_or_none is not None:
-            return _Champion(mae, run_id, trained_at, self_or_none.path, self_or_none.from_chain)
-        return _Champion(mae, run_id, trained_at, path, path is not None)
+
+def _promote(current: _Champion | None, mae, run_id, trained_at, path) -> _Champion:
+    """The champion after promoting a run; a run without a model keeps the path."""
+    if path is None and current is not None:
+        return _Champion(mae, run_id, trained_at, current.path, current.from_chain)
+    return _Champion(mae, run_id, trained_at, path, path is not None)
 
 
 def _fold(rows, start, threshold):
@@ -95,7 +104,7 @@ def _fold(rows, start, threshold):
         promoted = _promotes(mae, champ, threshold)
         decisions.append((run_id, promoted, champ))
         if promoted:
-            state = _Champion.promote(state, mae, run_id, trained_at, path)
+            state = _promote(state, mae, run_id, trained_at, path)
     return decisions, state
 
 
@@ -129,17 +138,51 @@ def _groups(batches: Iterator[pd.DataFrame]):
         yield current[0], rows, first
 
 
+def _chain_ends(rows, threshold: float) -> list[_Champion]:
+    """For each run, the champion a segment ends with if that run is promoted.
+
+    After run i is promoted, the next promotion is the first later run that
+    beats it; since a smaller MAE passes whenever a larger one does, that
+    run is among the running minima of the MAEs after i, which a stack
+    (filled from the right) holds in order, so a binary search finds it.
+    One pass from the right, O(n log n), gives every chain's end.
+    """
+    n = len(rows)
+    ends: list[_Champion | None] = [None] * n
+    stack: list[int] = []  # indices; MAEs increase towards the top (end of list)
+    for i in range(n - 1, -1, -1):
+        run_id, mae, trained_at, path = rows[i]
+        lo, hi = 0, len(stack)  # find the topmost stack entry that beats run i
+        while lo < hi:
+            mid = (lo + hi) // 2
+            if _promotes(rows[stack[mid]][1], mae, threshold):
+                lo = mid + 1
+            else:
+                hi = mid
+        nxt = stack[lo - 1] if lo > 0 else None
+        if nxt is None:
+            ends[i] = _Champion(mae, run_id, trained_at, path, path is not None)
+        else:
+            later = ends[nxt]
+            kept_path = later.path if later.from_chain else path
+            ends[i] = _Champion(later.mae, later.run_id, later.trained_at, kept_path,
+                                kept_path is not None)
+        while stack and rows[stack[-1]][1] >= mae:
+            stack.pop()
+        stack.append(i)
+    return ends
+
+
 def _summaries(threshold: float):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        groups = list(_edge_groups(_groups(batches)))
         out = []
-        for key, rows, first in groups:
+        for key, rows, first in _edge_groups(_groups(batches)):
+            ends = _chain_ends(rows, threshold)
             best = math.inf
-            for i, (run_id, mae, trained_at, path) in enumerate(rows):
-                if mae < best:
+            for i, (_, mae, _, _) in enumerate(rows):
+                if mae < best:  # a running minimum: a possible first promotion
                     best = mae
-                    entry = _Champion.promote(None, mae, run_id, trained_at, path)
-                    _, end = _fold(rows[i + 1:], entry, threshold)
+                    end = ends[i]
                     out.append((key, int(first["segment"]), i, mae, end.mae, end.run_id,
                                 end.trained_at, end.path, end.from_chain,
                                 _none(first["start_mae"]), _none(first["start_trained_at"]),

@@ -120,3 +120,24 @@ def test_replay_matches_a_sequential_fold_with_a_hot_key(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert got == want_decisions
     assert finals == {k: (v[0], v[1], v[2]) for k, v in want_finals.items()}
+
+
+def test_chain_ends_match_a_direct_fold():
+    """Segment summaries (one pass from the right) equal folding each chain."""
+    from shelfcast.operators.replay import _chain_ends, _fold, _promote
+
+    rng = random.Random(3)
+    for _ in range(500):
+        rows, mae = [], 10.0
+        for i in range(rng.randint(1, 30)):
+            if rng.random() < 0.05:
+                mae = 0.0
+            else:
+                mae = round(mae * rng.choice([0.95, 0.985, 0.99, 0.995, 1.0, 1.01, 1.05]), 4)
+            rows.append((i + 1, mae, float(i), None if rng.random() < 0.4 else f"p{i}"))
+        ends = _chain_ends(rows, 1.0)
+        for i, (run_id, mae, trained_at, path) in enumerate(rows):
+            _, end = _fold(rows[i + 1:], _promote(None, mae, run_id, trained_at, path), 1.0)
+            got = ends[i]
+            assert (got.mae, got.run_id, got.path, got.from_chain) == \
+                (end.mae, end.run_id, end.path, end.from_chain)
