@@ -92,3 +92,29 @@ def test_promotion_stream_equals_replay(spark, tables_dir, tmp_path):
     runs = distinct_runs(read_table(spark, tables_dir, "challenger_reports"))
     want = final_champions(replay_promotions(runs, champions), champions)
     assert _rows(state) == _rows(want.select(*state.columns))
+
+
+def _deliver_sorted(src: str, tmp_path, descending: bool, parts: int = 4):
+    """Reports in training-time order (or reversed), one file per part."""
+    table = pq.read_table(src)
+    order = "descending" if descending else "ascending"
+    table = table.sort_by([("trained_at", order), ("run_id", order)])
+    inbox = tmp_path / f"inbox-{order}"
+    inbox.mkdir()
+    step = -(-table.num_rows // parts)
+    for i in range(parts):
+        yield str(inbox), table.slice(i * step, step), os.path.join(inbox, f"part-{i:03d}.parquet")
+
+
+def test_promotion_stream_in_order_and_late(spark, tables_dir, tmp_path):
+    src = f"{tables_dir}/challenger_reports.parquet"
+    champions = read_table(spark, tables_dir, "champion_metrics")
+    runs = distinct_runs(read_table(spark, tables_dir, "challenger_reports"))
+    want = _rows(final_champions(replay_promotions(runs, champions), champions))
+    for descending in (False, True):
+        location = str(tmp_path / f"state-{descending}")
+        state = None
+        for inbox, chunk, path in _deliver_sorted(src, tmp_path, descending):
+            pq.write_table(chunk, path)
+            state = maintain_champions(spark, inbox, champions, location)
+        assert _rows(state) == want
