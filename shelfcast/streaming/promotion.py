@@ -78,13 +78,17 @@ def advance(previous: DataFrame, new_runs: DataFrame, all_runs: DataFrame,
     in_order = F.col("done.trained_at").isNull() | (F.col("first_new") > F.col("done"))
     keyed = keyed.withColumn("incremental", in_order)
 
+    keyed = storage.checkpointed(keyed)  # decided once, read three times
     inc_keys = keyed.where("incremental").select("model_key")
     late_keys = keyed.where(~F.col("incremental")).select("model_key")
     start_cols = ["model_key", "mae", "trained_at", "model_path"]
-    runs = new_runs.join(inc_keys, "model_key", "left_semi").unionByName(
-        all_runs.join(late_keys, "model_key", "left_semi"))
-    start = previous.join(inc_keys, "model_key", "left_semi").select(*start_cols).unionByName(
-        champions.join(late_keys, "model_key", "left_semi").select(*start_cols))
+    runs = new_runs.join(inc_keys, "model_key", "left_semi")
+    start = previous.join(inc_keys, "model_key", "left_semi").select(*start_cols)
+    if late_keys.take(1):
+        # Only keys with late runs read their whole stored history.
+        runs = runs.unionByName(all_runs.join(late_keys, "model_key", "left_semi"))
+        start = start.unionByName(
+            champions.join(late_keys, "model_key", "left_semi").select(*start_cols))
 
     finals = replay.final_champions(replay.replay_promotions(runs, start), start)
     prev_ids = previous.select("model_key", F.col("champion_run_id").alias("_prev_run_id"))
