@@ -1,17 +1,23 @@
 """Keep the all-products daily fact current as invoice lines arrive.
 
 Exact distinct order counts cannot be kept by a streaming aggregate, and
-late lines must still count in their own day. Each micro-batch therefore:
-
-1. reduces its clean lines to (product, day, invoice) partial sums and
-   writes them to a partials table partitioned by day and batch, replacing
-   that batch's partitions (a replayed batch writes the same files);
-2. recomputes the fact rows of the days the batch touched from all
-   partials of those days (partition pruning reads only those days);
-3. swaps those days into the fact with a dynamic partition overwrite.
-
-The fact is always a function of the stored partials, so a stop and restart
-(or a replayed batch) gives the same fact as one pass over all lines.
+late lines must still count in their own day. The job therefore keeps an
+invoice-level table, (product, day, invoice) with unit and revenue sums,
+partitioned by day, and each micro-batch:
+
+1. reduces its clean lines to (product, day, invoice) partial sums;
+2. merges them into the invoice-level rows of the days they touch, and
+   replaces those day partitions (merged rows are staged first, since the
+   table is read and rewritten by the same step). Every row of a day
+   records the last batch merged into it, so a replayed batch skips days it
+   already reached and never counts twice;
+3. recomputes the fact rows of the batch's days from the invoice-level
+   table and replaces those day partitions of the fact.
+
+Only the days a batch touches are read or written, the invoice-level table
+stays compact (one row per product, day and invoice), and the fact is always
+a function of it, so a stop and restart gives the same fact as one pass
+over all lines.
 """
 
 from __future__ import annotations
@@ -20,11 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import clean_transactions
+from shelfcast.sources import storage
 from shelfcast.sources.invoices import normalise_transactions
 from shelfcast.sources.schemas import DAILY_COLUMNS, EXPORT_SCHEMA
 from shelfcast.streaming.sources import run_to_completion, stream_files
 
 KEY = ["stock_code", "invoice_date", "invoice"]
+INVOICE_SCHEMA = ("stock_code string, invoice_date date, invoice string, units bigint, "
+                  "revenue double, applied_batch bigint")
 
 
 def invoice_partials(staged: DataFrame) -> DataFrame:
@@ -33,45 +42,67 @@ def invoice_partials(staged: DataFrame) -> DataFrame:
     )
 
 
-def fact_from_partials(partials: DataFrame) -> DataFrame:
-    per_invoice = partials.groupBy(*KEY).agg(
-        F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
-    )
-    return per_invoice.groupBy("stock_code", "invoice_date").agg(
+def fact_from_invoices(invoices: DataFrame) -> DataFrame:
+    """Daily fact rows from invoice-level rows (one row per invoice)."""
+    return invoices.groupBy("stock_code", "invoice_date").agg(
         F.sum("units").cast("bigint").alias("units_sold"),
         F.sum("revenue").alias("revenue"),
         F.count(F.lit(1)).alias("n_orders"),
     )
 
 
-def _overwrite_days(df: DataFrame, path: str, *partition_by: str) -> None:
+def _replace_days(df: DataFrame, path: str) -> None:
     (
-        df.repartition(*partition_by)
+        df.repartition("invoice_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
+        .partitionBy("invoice_date")
         .parquet(path)
     )
 
 
+def merge_batch(spark: SparkSession, partials: DataFrame, batch_id: int,
+                invoices_path: str, fact_path: str) -> None:
+    """Merge one batch's invoice partials and refresh the fact of its days."""
+    days = storage.checkpointed(partials.select("invoice_date").distinct())
+    # One row per calendar day the batch touches: bounded by the calendar.
+    touched = F.broadcast(days)
+    # Day partitions are replaced by dynamic overwrite, which leaves no
+    # commit marker at the table root; days carry their own batch marker.
+    if storage.exists(spark, invoices_path):
+        stored = spark.read.parquet(invoices_path).join(touched, "invoice_date", "left_semi")
+    else:
+        stored = spark.createDataFrame([], INVOICE_SCHEMA)
+    reached = stored.where(F.col("applied_batch") >= batch_id).select("invoice_date").distinct()
+    fresh = days.join(reached, "invoice_date", "left_anti")
+    if fresh.take(1):
+        merged = (
+            stored.drop("applied_batch")
+            .unionByName(partials)
+            .join(F.broadcast(fresh), "invoice_date", "left_semi")
+            .groupBy(*KEY)
+            .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+            .withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
+        )
+        staging = storage.fresh_location(spark, "daily-sales-staging")
+        storage.write_new(merged, staging)
+        _replace_days(spark.read.parquet(staging), invoices_path)
+        storage.remove_own(spark, staging)
+    current = spark.read.parquet(invoices_path).join(touched, "invoice_date", "left_semi")
+    _replace_days(fact_from_invoices(current).select(*DAILY_COLUMNS), fact_path)
+
+
 def maintain_daily_sales(spark: SparkSession, export_path: str, location: str) -> DataFrame:
     """Run the stream over all available files; returns the fact."""
-    partials_path = f"{location}/partials"
+    invoices_path = f"{location}/invoices"
     fact_path = f"{location}/fct_daily_sales_all"
     staged = clean_transactions(
         normalise_transactions(stream_files(spark, export_path, EXPORT_SCHEMA))
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if not batch.take(1):
-            return
-        partials = invoice_partials(batch).withColumn("batch_id", F.lit(batch_id))
-        _overwrite_days(partials, partials_path, "invoice_date", "batch_id")
-        days = spark.read.parquet(partials_path).where(F.col("batch_id") == batch_id)
-        touched = F.broadcast(days.select("invoice_date").distinct())
-        stored = spark.read.parquet(partials_path).join(touched, "invoice_date", "left_semi")
-        _overwrite_days(fact_from_partials(stored).select(*DAILY_COLUMNS), fact_path,
-                        "invoice_date")
+        if batch.take(1):
+            merge_batch(spark, invoice_partials(batch), batch_id, invoices_path, fact_path)
 
     writer = (
         staged.select(*KEY, "quantity", "revenue")

@@ -118,3 +118,24 @@ def test_promotion_stream_in_order_and_late(spark, tables_dir, tmp_path):
             pq.write_table(chunk, path)
             state = maintain_champions(spark, inbox, champions, location)
         assert _rows(state) == want
+
+
+def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
+    from datetime import date
+
+    from shelfcast.streaming.daily_sales import merge_batch
+
+    schema = "stock_code string, invoice_date date, invoice string, units bigint, revenue double"
+    first = spark.createDataFrame([("A", date(2024, 7, 5), "1", 2, 2.0),
+                                   ("B", date(2024, 7, 5), "2", 3, 3.0),
+                                   ("A", date(2024, 7, 6), "3", 1, 1.0)], schema)
+    late = spark.createDataFrame([("A", date(2024, 7, 5), "4", 5, 5.0),
+                                  ("A", date(2024, 7, 4), "5", 1, 1.0)], schema)
+    inv, fact = str(tmp_path / "inv"), str(tmp_path / "fact")
+    merge_batch(spark, first, 0, inv, fact)
+    merge_batch(spark, late, 1, inv, fact)
+    merge_batch(spark, late, 1, inv, fact)  # the same batch again, as after a restart
+    got = sorted((r["stock_code"], r["invoice_date"], r["units_sold"], r["n_orders"])
+                 for r in spark.read.parquet(fact).collect())
+    assert got == [("A", date(2024, 7, 4), 1, 1), ("A", date(2024, 7, 5), 7, 2),
+                   ("A", date(2024, 7, 6), 1, 1), ("B", date(2024, 7, 5), 3, 1)]
