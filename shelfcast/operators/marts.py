@@ -28,15 +28,31 @@ def description_counts(staged: DataFrame) -> DataFrame:
     )
 
 
+def description_totals(staged: DataFrame) -> DataFrame:
+    """Lines and units per product and description: what both marts need.
+
+    Small (one row per product and description), so one pass over the
+    lines can feed the dimension and the top-k choice.
+    """
+    return staged.groupBy("stock_code", "description").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+    )
+
+
 def product_dimension(staged: DataFrame) -> DataFrame:
-    """Each cleaned product with its most frequent trimmed description.
+    """Each cleaned product with its most frequent trimmed description."""
+    return dimension_from_counts(description_counts(staged))
+
+
+def dimension_from_counts(counts: DataFrame) -> DataFrame:
+    """The dimension from per-(product, description) line counts.
 
     Counts lines (not units); NULL is a value and can win. Ties go to the
     smallest description, NULL last, so the result is deterministic. The
     choice is an ordinary aggregate (``min_by`` over a sort key), which
     combines partially on both sides of the shuffle.
     """
-    counts = description_counts(staged)
     rank_key = F.struct(
         (-F.col("n_lines")).alias("neg_lines"),
         F.col("description").isNull().alias("is_null"),
@@ -73,11 +89,19 @@ def top_products(staged: DataFrame, k: int = TOP_K) -> DataFrame:
     The history includes any later holdout period: the set is chosen with
     all data, as the daily fact has always been built.
     """
-    return (
-        product_totals(staged)
-        .orderBy(F.col("total_quantity").desc(), F.col("stock_code").asc())
-        .limit(k)
-    )
+    return top_by_total(product_totals(staged), k)
+
+
+def top_by_total(totals: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The k rows of (stock_code, total_quantity) with the largest totals."""
+    return totals.orderBy(F.col("total_quantity").desc(), F.col("stock_code").asc()).limit(k)
+
+
+def top_from_description_totals(totals: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The k best sellers from ``description_totals``."""
+    per_product = totals.groupBy("stock_code").agg(
+        F.sum("quantity").cast("bigint").alias("total_quantity"))
+    return top_by_total(per_product, k)
 
 
 def restrict_to_products(staged: DataFrame, products: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -94,14 +94,21 @@ def build_marts(spark: SparkSession, staged: DataFrame, location: str) -> dict[s
     Each mart is written as a new version of its table under ``location``;
     returns the paths written. Both marts read the view, so the cleaning
     rules are stated once and inlined into each plan by the optimizer.
+
+    The lines are read twice, not three times: one aggregate per product
+    and description (small, checkpointed) gives both the dimension and the
+    best sellers, and the second pass aggregates the best sellers' lines.
     """
     staged.createOrReplaceTempView(STAGED_VIEW)
     view = spark.table(STAGED_VIEW)
+    totals = storage.checkpointed(marts.description_totals(view))
+    top = marts.top_from_description_totals(totals)
+    fact = marts.daily_sales(marts.restrict_to_products(view, top))
     return {
         "dim_product": storage.write_version(
-            marts.product_dimension(view), f"{location}/dim_product"),
+            marts.dimension_from_counts(totals), f"{location}/dim_product"),
         "fct_daily_sales": storage.write_version(
-            marts.top_daily_sales(view).select(*DAILY_COLUMNS), f"{location}/fct_daily_sales"),
+            fact.select(*DAILY_COLUMNS), f"{location}/fct_daily_sales"),
     }
 
 
