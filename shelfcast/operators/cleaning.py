@@ -83,6 +83,14 @@ def rejection_rules() -> dict[str, Column]:
     }
 
 
+def passes_all_rules() -> Column:
+    """True for lines that cleaning keeps (no rule fails; NULLs fail)."""
+    keep = F.lit(True)
+    for cond in rejection_rules().values():
+        keep = keep & ~cond
+    return keep
+
+
 RULE_ORDER = ("quantity_not_positive", "price_not_positive", "cancellation",
               "not_a_product_code", "any")
 

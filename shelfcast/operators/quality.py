@@ -80,9 +80,21 @@ def repeated_values(df: DataFrame, columns: tuple[str, ...] | list[str],
     )
 
 
-def row_check_counts(df: DataFrame, checks: list[Check]) -> DataFrame:
-    """Failures of the row-level checks of one table, in one pass."""
-    aggs = [F.count_if(ch.violation()).alias(f"_c{i}") for i, ch in enumerate(checks)]
+def row_check_counts(df: DataFrame, checks: list[Check],
+                     scopes: dict[str, Column] | None = None) -> DataFrame:
+    """Failures of row-level checks, in one pass over ``df``.
+
+    ``scopes`` maps a check's table to the condition selecting that table's
+    rows within ``df``; this lets one pass check a table and a filtered
+    view of it (raw lines and the clean lines among them) together.
+    """
+    scopes = scopes or {}
+
+    def failing(ch: Check) -> Column:
+        scope = scopes.get(ch.table)
+        return ch.violation() if scope is None else scope & ch.violation()
+
+    aggs = [F.count_if(failing(ch)).alias(f"_c{i}") for i, ch in enumerate(checks)]
     counts = df.agg(*aggs)
     rows = ", ".join(
         f"'{ch.table}', '{ch.name}', `_c{i}`" for i, ch in enumerate(checks)
@@ -100,6 +112,16 @@ def group_check_count(df: DataFrame, check: Check) -> DataFrame:
     )
 
 
+def finish_report(report: DataFrame) -> DataFrame:
+    """Typed report columns with the ``passed`` flag."""
+    return report.select(
+        "table_name",
+        "check_name",
+        F.col("failures").cast("bigint").alias("failures"),
+        (F.col("failures") == 0).alias("passed"),
+    )
+
+
 def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     """Report ``(table_name, check_name, failures, passed)``, one row per check."""
     parts = []
@@ -109,13 +131,7 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
         if row_level:
             parts.append(row_check_counts(df, row_level))
         parts += [group_check_count(df, c) for c in mine if not c.row_level]
-    report = reduce(DataFrame.unionByName, parts)
-    return report.select(
-        "table_name",
-        "check_name",
-        F.col("failures").cast("bigint").alias("failures"),
-        (F.col("failures") == 0).alias("passed"),
-    )
+    return finish_report(reduce(DataFrame.unionByName, parts))
 
 
 def offending_rows(df: DataFrame, checks: list[Check]) -> DataFrame:

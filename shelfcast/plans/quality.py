@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators import cleaning as cleaning_rules
 from shelfcast.operators import marts, quality
 from shelfcast.operators.cleaning import clean_transactions as clean_op
 from shelfcast.plans import inputs
@@ -76,25 +77,30 @@ def check_unique_combination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_values(demand, ["stock_code", "invoice_date"])
 
 
-def _pipeline_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The four checked tables of a run over the current export."""
-    raw = inputs.raw_lines(spark, tables_dir)
-    staged = clean_op(raw)
-    return {
-        "raw_transactions": raw,
-        "stg_transactions": staged,
-        "dim_product": marts.product_dimension(staged),
-        "fct_daily_sales": marts.top_daily_sales(staged),
-    }
-
-
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The thirteen checks of the raw, staged, dimension and fact tables.
 
     Returns the report; ``quality.enforce`` turns a failure into an error,
-    which is how a training run stops before it trains.
+    which is how a training run stops before it trains. The lines are read
+    three times: once for the raw and staged row checks together (a staged
+    check counts only lines that pass every cleaning rule), once for the
+    small per-product aggregate that gives the dimension and the best
+    sellers, and once for the best sellers' daily fact.
     """
-    return quality.run_checks(_pipeline_tables(spark, tables_dir), quality.PIPELINE_CHECKS)
+    raw = inputs.raw_lines(spark, tables_dir)
+    staged = clean_op(raw)
+    checks = quality.PIPELINE_CHECKS
+    line_checks = [c for c in checks if c.table in ("raw_transactions", "stg_transactions")]
+    lines_report = quality.row_check_counts(
+        raw, line_checks, scopes={"stg_transactions": cleaning_rules.passes_all_rules()})
+    totals = storage.checkpointed(marts.description_totals(staged))
+    top = marts.top_from_description_totals(totals)
+    tables = {
+        "dim_product": marts.dimension_from_counts(totals),
+        "fct_daily_sales": marts.daily_sales(marts.restrict_to_products(staged, top)),
+    }
+    mart_report = quality.run_checks(tables, [c for c in checks if c.table in tables])
+    return quality.finish_report(lines_report).unionByName(mart_report)
 
 
 def history_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
