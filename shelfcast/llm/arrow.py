@@ -33,15 +33,15 @@ def utf8(column: pa.Array) -> list[bytes]:
 
 def annotate(
     df: DataFrame,
-    column: str,
-    make: Callable[[], Callable[[pa.Array], list[pa.Array]]],
+    columns: str | tuple[str, ...],
+    make: Callable[[], Callable[..., list[pa.Array]]],
     fields: list[StructField],
     drop: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Add ``fields``, computed from ``column``, to every row.
+    """Add ``fields``, computed from ``columns``, to every row.
 
     ``make`` is called once per task and returns the function that turns the
-    column of a batch into one array per field. Other columns pass through,
+    columns of a batch into one array per field. Other columns pass through,
     except those named in ``drop``; a column named like a new field is
     replaced.
     """
@@ -49,7 +49,8 @@ def annotate(
     gone = {f.name.lower() for f in fields} | {name.lower() for name in drop}
     kept = [f for f in df.schema.fields if f.name.lower() not in gone]
     names = [f.name for f in kept]
-    text = next(f.name for f in df.schema.fields if f.name.lower() == column.lower())
+    columns = (columns,) if isinstance(columns, str) else columns
+    read = [f.name for c in columns for f in df.schema.fields if f.name.lower() == c.lower()]
     new_names = [f.name for f in fields]
 
     def run(batches):
@@ -58,7 +59,7 @@ def annotate(
             for part in slices(batch):
                 arrays = [part.column(name) for name in names]
                 yield pa.RecordBatch.from_arrays(
-                    arrays + compute(part.column(text)), names + new_names
+                    arrays + compute(*map(part.column, read)), names + new_names
                 )
 
     return df.mapInArrow(run, StructType(kept + fields))
