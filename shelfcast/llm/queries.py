@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm import decontamination, quality_rules, secret_scan
 from shelfcast.llm import sentencepiece_codec as codec
 
 
@@ -35,3 +36,65 @@ def encoding_digests(documents: DataFrame, model_file: str | None = None) -> Dat
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(F.col("text"), 256).alias("decoded_sha256"),
     )
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in benchmark windows, and whose."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    benchmark = read(spark, tables_dir, "benchmark")
+    found = decontamination.find_benchmarks(documents, benchmark, drop=("text",))
+    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and positions of the secrets in every document."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(documents, drop=("text",))
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    def listed(secrets):
+        span = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(span, ",")
+
+    by_form = F.filter("secrets", lambda s: s["kind"] != secret_scan.ENTROPY)
+    return found.select(
+        "doc_id",
+        count(secret_scan.ASSIGN).alias("n_assign"),
+        count(secret_scan.ACCESS).alias("n_access"),
+        count(secret_scan.HEX).alias("n_hex"),
+        F.sha2(listed(by_form), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and the verdict of the rule cascade."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    judged = quality_rules.judge(documents)
+    measured = judged.select(
+        "doc_id", "rejected_by", quality_rules.measures(text).alias("measures")
+    ).select("doc_id", "measures.*", "rejected_by")
+    return measured.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        ((F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).alias(
+            "base_failed"
+        ),
+        F.col("rejected_by").isNull().alias("kept"),
+        "rejected_by",
+    )
