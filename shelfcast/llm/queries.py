@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, quality_rules, secret_scan
+from shelfcast.llm import decontamination, near_duplicates, quality_rules, secret_scan
 from shelfcast.llm import sentencepiece_codec as codec
 
 
@@ -98,3 +98,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("rejected_by").isNull().alias("kept"),
         "rejected_by",
     )
+
+
+def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their five-word shingles."""
+    documents = read(spark, tables_dir, "documents")
+    return near_duplicates.near_duplicate_groups(documents, percent=85)
