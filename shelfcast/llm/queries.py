@@ -10,8 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, near_duplicates, quality_rules, secret_scan
+from shelfcast.llm import (
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    quality_rules,
+    resharding,
+    secret_scan,
+)
 from shelfcast.llm import sentencepiece_codec as codec
+from shelfcast.sources import storage
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -104,3 +112,26 @@ def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
     """Groups of documents that share 85% of their five-word shingles."""
     documents = read(spark, tables_dir, "documents")
     return near_duplicates.near_duplicate_groups(documents, percent=85)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the passages that earlier documents have."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_chunks(documents)
+
+
+def resharded_documents(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
+    """Where each document lies after moving the table to eight even shards."""
+    source = f"{tables_dir.rstrip('/')}/documents.parquet"
+    folder = storage.fresh_location(spark, "resharded-documents")
+    moved = resharding.reshard(spark, source, folder, shards)
+    raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return moved.select(
+        "doc_id",
+        (F.octet_length(raw) + 1).cast("long").alias("size"),
+        F.crc32(raw).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
