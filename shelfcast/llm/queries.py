@@ -14,9 +14,11 @@ from shelfcast.llm import (
     decontamination,
     line_dedup,
     near_duplicates,
+    quality_classifier,
     quality_rules,
     resharding,
     secret_scan,
+    surrogates,
 )
 from shelfcast.llm import sentencepiece_codec as codec
 from shelfcast.sources import storage
@@ -135,3 +137,26 @@ def resharded_documents(spark: SparkSession, tables_dir: str, shards: int = 8) -
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def documents_with_surrogates(
+    spark: SparkSession, tables_dir: str, key: str = "set a secret key in production"
+) -> DataFrame:
+    """Every document with its personal data replaced, and how much that was."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    rewritten = surrogates.replace_personal_data(documents, key)
+    return rewritten.select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores; a fifth of the documents, by a checksum of the id, is never learnt from."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read(spark, tables_dir, "labels").where(~held_out)
+    field = quality_classifier.train(documents, labels)
+    return quality_classifier.score(documents, field, drop=("text",)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"),
+    )
