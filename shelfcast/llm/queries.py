@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import (
+    chat_formatting,
     decontamination,
     line_dedup,
     near_duplicates,
@@ -160,3 +161,36 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"),
     )
+
+
+def token_ids(documents: DataFrame, model_file: str | None = None) -> DataFrame:
+    """(doc_id, n_tokens, ids) of every document."""
+    vocabulary = codec.read_vocabulary(model_file or codec.default_model())
+    ids = codec.encode(documents.select("doc_id", "text"), vocabulary, drop=("text",))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+
+
+def conversation_digests(conversations: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Pack conversations into prefix trees, read them back and digest each.
+
+    ``turns_sha256`` covers roles and texts, ``loss_sha256`` the texts to learn.
+    """
+    vocabulary = codec.read_vocabulary(model_file or codec.default_model())
+    packed = storage.store(
+        conversations.sparkSession,
+        chat_formatting.pack_conversations(conversations, vocabulary),
+        storage.fresh_location(conversations.sparkSession, "packed-conversations"),
+    )
+    turns = chat_formatting.read_back(packed, vocabulary)
+    written = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learnt = F.transform(F.filter("turns", lambda t: t["learnt"]), lambda t: t["text"])
+    return turns.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(written, ""), 256).alias("turns_sha256"),
+        F.length(F.array_join(learnt, "")).cast("long").alias("loss_chars"),
+        F.sha2(F.array_join(learnt, ""), 256).alias("loss_sha256"),
+        F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + t["formatted_chars"]).alias(
+            "formatted_chars"
+        ),
+    )
