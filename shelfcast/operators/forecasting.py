@@ -46,10 +46,6 @@ class ForecasterParams:
     cache_node_ids: bool = True
 
 
-# A short schedule for smoke runs and interactive checks: fewer, larger steps.
-QUICK = ForecasterParams(max_iter=20, step_size=0.15, cache_node_ids=False)
-
-
 def forecaster(params: ForecasterParams = ForecasterParams(), features=FEATURES) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features",
                                 handleInvalid="error")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -164,9 +165,14 @@ def counts_from_offending(offending: DataFrame, checks: list[Check]) -> DataFram
 
 
 def rows_in_repeated_combinations(df: DataFrame, check: Check) -> DataFrame:
-    """Rows whose checked combination occurs more than once, with the check."""
+    """Rows whose checked combination occurs more than once, with the check.
+
+    NULLs group together in a combination, so they match each other here too.
+    """
     keys = repeated_values(df, check.columns, ignore_nulls=check.kind == "unique")
-    return df.join(keys.select(*check.columns), list(check.columns), "left_semi").withColumn(
+    keys = keys.select(*(F.col(c).alias(f"_{c}") for c in check.columns))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in check.columns))
+    return df.join(keys, same, "left_semi").withColumn(
         "failed_checks", F.array(F.lit(check.name))
     )
 

@@ -18,10 +18,15 @@ def history_feature_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.store(spark, features.feature_frame(inputs.demand_feed(spark, tables_dir)), base)
 
 
+def stored_feature_frame(spark: SparkSession, tables_dir: str, fact: DataFrame) -> DataFrame:
+    """Feature frame of a daily fact, stored for training."""
+    base = storage.job_location(spark, tables_dir, "features", "feature_frame")
+    return storage.store(spark, features.feature_frame(fact), base)
+
+
 def feature_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature frame of the top-50 daily sales fact, stored for training."""
-    base = storage.job_location(spark, tables_dir, "features", "feature_frame")
-    return storage.store(spark, features.feature_frame(daily_sales_job(spark, tables_dir)), base)
+    return stored_feature_frame(spark, tables_dir, daily_sales_job(spark, tables_dir))
 
 
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:

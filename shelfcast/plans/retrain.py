@@ -12,8 +12,10 @@ Steps, each of which stores its output under the run folder:
 6. gate it against the model key's champion, store the decision, and
    publish a new champion table version only on promotion.
 
-A step whose output is already committed in the run folder is not redone,
-so rerunning after a stop resumes from the last completed step.
+Every weekly run has a folder of its own. A step whose output is already
+committed there is not redone, so a run that was stopped goes on from its last
+completed step. A run that finished, or that failed its checks, is closed: the
+next call starts a new one and reads the export again.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import quality
 from shelfcast.operators.cleaning import clean_transactions
-from shelfcast.operators.features import feature_frame
+from shelfcast.operators.features import feature_frame, series_ids
+from shelfcast.operators.forecasting import ForecasterParams
 from shelfcast.operators.promotion import decide, promoted_champions
 from shelfcast.plans import inputs
 from shelfcast.plans.forecasting import train_challenger_on
@@ -48,8 +51,24 @@ def _step(spark: SparkSession, base: str, make) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _close(spark: SparkSession, location: str, outcome: str) -> None:
+    """Note that nothing of this run is to be resumed."""
+    if storage.latest_version(spark, f"{location}/closed") is None:
+        note = spark.createDataFrame([(outcome,)], "outcome string")
+        storage.write_version(note, f"{location}/closed")
+
+
+def open_run(spark: SparkSession, base: str) -> str:
+    """Folder of the newest run under ``base`` if it was stopped, else of a new run."""
+    runs = storage.list_children(spark, base)
+    if runs and storage.latest_version(spark, f"{base}/{runs[-1]}/closed") is None:
+        return f"{base}/{runs[-1]}"
+    return f"{base}/{storage.version_name()}"
+
+
 def run_weekly_retrain(spark: SparkSession, export: DataFrame, champions: DataFrame,
-                       location: str, model_key: str = DEFAULT_MODEL_KEY) -> DataFrame:
+                       location: str, model_key: str = DEFAULT_MODEL_KEY,
+                       params: ForecasterParams = ForecasterParams()) -> DataFrame:
     """Run (or resume) one weekly retrain in ``location``; returns its summary."""
     raw = raw_snapshot(spark, export, f"{location}/raw_snapshot")
     raw_base = f"{location}/raw_transactions"
@@ -77,15 +96,23 @@ def run_weekly_retrain(spark: SparkSession, export: DataFrame, champions: DataFr
             "dim_product": dim,
             "fct_daily_sales": fact,
         }
-        return quality.run_checks(tables, quality.PIPELINE_CHECKS)
+        report = quality.run_checks(tables, quality.PIPELINE_CHECKS)
+        report = storage.store(spark, report, f"{location}/checked")
+        try:
+            return quality.enforce(report)
+        except quality.QualityCheckFailed:
+            _close(spark, location, "failed checks")
+            raise
 
-    quality.enforce(_step(spark, f"{location}/steps/quality_report", check))
+    _step(spark, f"{location}/steps/quality_report", check)
 
     frame = _step(spark, f"{location}/features", lambda: feature_frame(fact))
     report = _step(
         spark,
         f"{location}/steps/challenger_report",
-        lambda: train_challenger_on(spark, frame, f"{location}/challenger", model_key),
+        lambda: train_challenger_on(
+            spark, frame, series_ids(fact), f"{location}/challenger", model_key, params
+        ),
     )
     challenger = report.withColumn("run_id", F.lit(None).cast("bigint"))
     decision = _step(spark, f"{location}/steps/decision", lambda: decide(challenger, champions))
@@ -98,6 +125,7 @@ def run_weekly_retrain(spark: SparkSession, export: DataFrame, champions: DataFr
             return spark.createDataFrame([(True,)], "published boolean")
 
         _step(spark, f"{location}/steps/published", publish)
+    _close(spark, location, "finished")
 
     return report.select(
         F.lit(rows_loaded).cast("bigint").alias("rows_loaded"),
@@ -108,12 +136,15 @@ def run_weekly_retrain(spark: SparkSession, export: DataFrame, champions: DataFr
     )
 
 
-def weekly_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly run over the current export for the default model key."""
-    location = storage.job_location(spark, tables_dir, "weekly_retrain", DEFAULT_MODEL_KEY)
+def weekly_retrain(spark: SparkSession, tables_dir: str, model_key: str = DEFAULT_MODEL_KEY,
+                   params: ForecasterParams = ForecasterParams()) -> DataFrame:
+    """This week's run over the current export, against the given champions."""
+    base = storage.job_location(spark, tables_dir, "weekly_retrain", model_key)
     return run_weekly_retrain(
         spark,
         read_table(spark, tables_dir, "invoice_lines"),
         inputs.champion_metrics(spark, tables_dir),
-        location,
+        open_run(spark, base),
+        model_key,
+        params,
     )

@@ -1,8 +1,9 @@
 """Reading the input tables and storing the raw table.
 
 Each input table is one Parquet dataset named ``<table>.parquet`` inside a
-tables folder. Reads declare their schema, so column pruning and filter
-pushdown reach the Parquet scan and no job is spent on inference.
+tables folder. The invoice exports are read with the columns they really
+have, so that normalising them can rename headers, keep extra columns and
+fail on a missing one. The other tables have a declared schema.
 """
 
 from __future__ import annotations
@@ -13,15 +14,17 @@ from shelfcast.sources import storage
 from shelfcast.sources.invoices import normalise_transactions
 from shelfcast.sources.schemas import RAW_COLUMNS, TABLE_SCHEMAS
 
+EXPORTS = ("invoice_lines", "invoice_lines_legacy")
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a stored table in full with its declared schema."""
+    """Read a stored table in full; exports keep the columns of their files."""
     reader = spark.read
-    schema = TABLE_SCHEMAS.get(name)
+    schema = None if name in EXPORTS else TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-import random
+import itertools
 from datetime import date, timedelta
 
 from pyspark.sql import functions as F
@@ -11,21 +10,18 @@ from pyspark.sql import functions as F
 from shelfcast.operators import evaluation, features, forecasting
 from shelfcast.sources.schemas import DAILY_SCHEMA
 
-START = date(2024, 1, 1)
+START = date(2024, 2, 5)
 PARAMS = forecasting.ForecasterParams(max_iter=15, step_size=0.2, max_depth=4,
                                       min_instances_per_node=5, cache_node_ids=False)
 
 
 def _seasonal_daily(spark):
-    """Eight products x 200 days, a weekly cycle around a per-product level."""
-    rng = random.Random(7)
+    """Eight series of 200 days, made up for the tests: quiet days and one busy day a week."""
     rows = []
-    for p in range(8):
-        level = rng.uniform(5, 40)
-        for d in range(200):
-            mean = level * (1 + 0.5 * math.sin(2 * math.pi * d / 7)) / 2
-            units = 1 + sum(1 for _ in range(int(mean * 2)) if rng.random() < 0.5)
-            rows.append((f"1000{p}", START + timedelta(days=d), units, float(units), 1))
+    for series, day in itertools.product(range(8), range(200)):
+        busy = (day + series) % 7 == 0
+        units = (30 if busy else 6) + series + (day * day + series) % 5
+        rows.append((f"6{series}500", START + timedelta(days=day), units, 1.5 * units, 2))
     return spark.createDataFrame(rows, DAILY_SCHEMA)
 
 

@@ -2,39 +2,37 @@
 
 from __future__ import annotations
 
-import math
-import random
+import itertools
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import quality
+from shelfcast.operators.forecasting import ForecasterParams
 from shelfcast.plans import retrain
 from shelfcast.sources import storage
 from shelfcast.sources.schemas import CHAMPION_SCHEMA, EXPORT_SCHEMA
 
-START = datetime(2024, 1, 1)
+START = datetime(2024, 3, 4)
+SHORT = ForecasterParams(max_iter=5, step_size=0.3, max_depth=4, cache_node_ids=False)
 
 
-def _export_rows(seed: int = 7):
-    """Made-up export: 8 products x 200 days, one invoice a day, weekly cycle."""
-    rng = random.Random(seed)
+# Units of each weekday; every product starts the week on another day.
+WEEK = (3, 9, 4, 12, 6, 20, 2)
+
+
+def _export_rows():
+    """An export made up for the tests: 8 products sold on each of 200 days."""
     rows = []
-    for day in range(200):
-        invoice = str(500000 + day)
-        ts = START + timedelta(days=day, hours=8 + rng.randrange(12))
-        for p in range(8):
-            base = 5 + 4 * p
-            mean = base * (1 + 0.5 * math.sin(2 * math.pi * day / 7)) / 2
-            for _ in range(1 + rng.randrange(3)):
-                qty = max(1, int(rng.gauss(mean, 1.5)))
-                rows.append((invoice, str(10000 + p), f"PRODUCT {p}", qty, ts,
-                             round(rng.uniform(1, 20), 2), float(rng.randrange(10000, 20000)),
-                             "United Kingdom"))
-    # A credit note and a postage line that cleaning must drop.
-    rows.append(("C999999", "10000", "PRODUCT 0", -5, START, 2.0, 12345.0, "United Kingdom"))
-    rows.append(("500000", "POST", "POSTAGE", 1, START, 18.0, 12345.0, "United Kingdom"))
+    for day, product in itertools.product(range(200), range(8)):
+        units = WEEK[(day + product) % 7] + (day * (product + 3)) % 4
+        when = START + timedelta(days=day, minutes=540 + product)
+        sold = (f"{70000 + product}B", f"Mug no. {product}", units, when, 2.5 + product, None, "France")
+        rows.append((f"8{day:03d}{product}", *sold))
+    # Lines that are no sales: a return and a delivery fee.
+    rows.append(("C80001", "70001B", "Mug no. 1", -2, START, 3.5, None, "France"))
+    rows.append(("80002", "DOT", "Delivery", 1, START, 6.0, None, "France"))
     return rows
 
 
@@ -42,7 +40,7 @@ def test_first_run_promotes_and_identical_rerun_is_rejected(spark, tmp_path):
     export = spark.createDataFrame(_export_rows(), EXPORT_SCHEMA)
     no_champions = spark.createDataFrame([], CHAMPION_SCHEMA)
     first_dir = str(tmp_path / "week1")
-    first = retrain.run_weekly_retrain(spark, export, no_champions, first_dir, "m").first()
+    first = retrain.run_weekly_retrain(spark, export, no_champions, first_dir, "m", SHORT).first()
     assert first["promoted"] is True
     assert first["reason"] == "no champion on record: first model is promoted"
     assert first["rows_loaded"] == len(_export_rows())
@@ -53,20 +51,39 @@ def test_first_run_promotes_and_identical_rerun_is_rejected(spark, tmp_path):
     champions = spark.read.parquet(published)
     assert champions.where(F.col("model_path").isNull()).count() == 0
 
-    second = retrain.run_weekly_retrain(spark, export, champions, str(tmp_path / "week2"), "m")
+    second = retrain.run_weekly_retrain(spark, export, champions, str(tmp_path / "week2"), "m",
+                                        SHORT)
     row = second.first()
     assert row["promoted"] is False and row["champion_mae"] == first["mae"]
 
     # Rerunning a finished run resumes from its stored steps: same summary.
-    again = retrain.run_weekly_retrain(spark, export, no_champions, first_dir, "m").first()
+    again = retrain.run_weekly_retrain(spark, export, no_champions, first_dir, "m", SHORT).first()
     assert again.asDict() == first.asDict()
 
 
 def test_failed_check_stops_before_training(spark, tmp_path):
-    rows = _export_rows()[:500] + [(None, "10001", "PRODUCT 1", 3, START, 1.0, None, "UK")]
+    rows = _export_rows()[:500] + [(None, "70001B", "Mug no. 1", 3, START, 1.0, None, "France")]
     export = spark.createDataFrame(rows, EXPORT_SCHEMA)
     location = str(tmp_path / "bad")
     with pytest.raises(quality.QualityCheckFailed, match="not_null:invoice"):
         retrain.run_weekly_retrain(spark, export, spark.createDataFrame([], CHAMPION_SCHEMA),
-                                   location, "m")
+                                   location, "m", SHORT)
     assert not storage.exists(spark, f"{location}/challenger")
+
+
+def test_each_week_is_a_run_of_its_own(spark, tmp_path):
+    base = str(tmp_path / "runs")
+    no_champions = spark.createDataFrame([], CHAMPION_SCHEMA)
+    good = _export_rows()
+    bad = spark.createDataFrame([*good, (None, *good[0][1:])], EXPORT_SCHEMA)
+    failed = retrain.open_run(spark, base)
+    with pytest.raises(quality.QualityCheckFailed):
+        retrain.run_weekly_retrain(spark, bad, no_champions, failed, "m", SHORT)
+    # With the data corrected, the next call reads the export again.
+    week = retrain.open_run(spark, base)
+    assert week != failed
+    export = spark.createDataFrame(good, EXPORT_SCHEMA)
+    retrain.raw_snapshot(spark, export, f"{week}/raw_snapshot")
+    assert retrain.open_run(spark, base) == week  # stopped halfway: resumed
+    assert retrain.run_weekly_retrain(spark, export, no_champions, week, "m", SHORT).count() == 1
+    assert retrain.open_run(spark, base) not in (failed, week)
