@@ -42,8 +42,8 @@ class ForecasterParams:
     subsampling_rate: float = 1.0
     seed: int = 7
     checkpoint_interval: int = 10
-    # Caching node ids pays off for deep trees over large inputs.
-    cache_node_ids: bool = True
+    # Caching node ids pays off only for trees much deeper than these.
+    cache_node_ids: bool = False
 
 
 def forecaster(params: ForecasterParams = ForecasterParams(), features=FEATURES) -> Pipeline:
