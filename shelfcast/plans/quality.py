@@ -80,27 +80,27 @@ def check_unique_combination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The thirteen checks of the raw, staged, dimension and fact tables.
 
-    Returns the report; ``quality.enforce`` turns a failure into an error,
-    which is how a training run stops before it trains. The lines are read
-    three times: once for the raw and staged row checks together (a staged
-    check counts only lines that pass every cleaning rule), once for the
-    small per-product aggregate that gives the dimension and the best
-    sellers, and once for the best sellers' daily fact.
+    The tables are checked in the order in which they are built, each before
+    the next one reads it. The rows of every check are stored, and the first
+    table with a failure stops the job with an error.
     """
+    checks = quality.PIPELINE_CHECKS
+    base = storage.job_location(spark, tables_dir, "quality_report")
+
+    def checked(name: str, table: DataFrame) -> DataFrame:
+        own = [c for c in checks if c.table == name]
+        report = storage.store(spark, quality.run_checks({name: table}, own), f"{base}/{name}")
+        return quality.enforce(report)
+
     raw = inputs.raw_lines(spark, tables_dir)
     staged = clean_op(raw)
-    checks = quality.PIPELINE_CHECKS
-    line_checks = [c for c in checks if c.table in ("raw_transactions", "stg_transactions")]
-    lines_report = quality.row_check_counts(
-        raw, line_checks, scopes={"stg_transactions": cleaning_rules.passes_all_rules()})
+    reports = [checked("raw_transactions", raw), checked("stg_transactions", staged)]
     totals = storage.checkpointed(marts.description_totals(staged))
     top = marts.top_from_description_totals(totals)
-    tables = {
-        "dim_product": marts.dimension_from_counts(totals),
-        "fct_daily_sales": marts.daily_sales(marts.restrict_to_products(staged, top)),
-    }
-    mart_report = quality.run_checks(tables, [c for c in checks if c.table in tables])
-    return quality.finish_report(lines_report).unionByName(mart_report)
+    fact = marts.daily_sales(marts.restrict_to_products(staged, top))
+    reports.append(checked("dim_product", marts.dimension_from_counts(totals)))
+    reports.append(checked("fct_daily_sales", storage.store(spark, fact, f"{base}/fact")))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def history_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
