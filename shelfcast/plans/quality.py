@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import cleaning as cleaning_rules
 from shelfcast.operators import marts, quality
 from shelfcast.operators.cleaning import clean_transactions as clean_op
 from shelfcast.plans import inputs
