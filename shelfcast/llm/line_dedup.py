@@ -1,15 +1,15 @@
 """Removing passages of several lines that repeat across documents.
 
 Fixed blocks of lines would miss a passage that starts one line later in
-another document. So the text itself decides where it is cut: each line gets a
-hash, a hash rolls over every two neighbouring lines, and a chunk ends where
-the rolling hash is greater than the ones beside it. An inserted line moves
-only the cuts next to it, and every chunk but a document's last has two lines
-or more.
-
-Chunk hashes are counted over all documents. Only the text of chunks whose
-hash occurs twice is compared, byte by byte. The first occurrence, by document
-and position, stays; the others are removed. Everything is a Spark expression.
+another document. So the content decides where a text is cut: each line gets a
+hash, a rolling hash covers every two neighbouring lines, and a chunk reaches
+as far as its rolling hashes occur elsewhere, too. Whatever stands around a
+passage, its chunk starts and ends at the passage's own first and last line,
+even if it has only two.
+
+Rolling hashes are counted over all documents. Only lines under a repeated one
+are compared, byte by byte. The first occurrence, by document and position,
+stays; the others are removed. Everything is a Spark expression.
 """
 
 from __future__ import annotations
@@ -19,108 +19,110 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources import storage
 
+ROLLING = ["hash", "next_hash"]
+
 
 def let(value: Column, body) -> Column:
     """``body`` of ``value``, with the value computed once per row."""
     return F.transform(F.array(value), body).getItem(0)
 
 
-def chunks(text: Column) -> Column:
-    """Array of (start, n_lines, text, hash); joined by line feeds they give the text."""
+def rolling_hashes(text: Column) -> Column:
+    """Array of (start, end, hash, next_hash), one for each two neighbouring lines.
+
+    Blank lines are passed over, so a pair may have some between its lines.
+    The hash that rolls is the two line hashes side by side.
+    """
 
-    def cut_after(rolled: Column, here: Column, at: Column) -> Column:
-        before, after = F.get(rolled, at - 1), F.get(rolled, at + 1)
-        return after.isNull() | (before.isNotNull() & (here > before) & (here >= after))
+    def hashed(line: Column, at: Column) -> Column:
+        filled = line.rlike(r"[^\x20\x09-\x0D]")
+        return F.when(filled, F.struct(at.alias("at"), F.xxhash64(line).alias("hash")))
 
-    def between(lines: Column, ends: Column) -> Column:
-        def chunk(end: Column, k: Column) -> Column:
-            start = F.coalesce(F.get(ends, k - 1) + 1, F.lit(0))
-            joined = F.array_join(F.slice(lines, start + 1, end - start + 1), "\n")
+    def pairs(lines: Column) -> Column:
+        def pair(line: Column, k: Column) -> Column:
+            before = F.get(lines, k)
             return F.struct(
-                start.alias("start"),
-                (end - start + 1).alias("n_lines"),
-                joined.alias("text"),
-                F.xxhash64(joined).alias("hash"),
+                before["at"].alias("start"),
+                line["at"].alias("end"),
+                before["hash"].alias("hash"),
+                line["hash"].alias("next_hash"),
             )
 
-        return F.transform(ends, chunk)
-
-    def of_lines(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        rolled = let(
-            hashes,
-            lambda h: F.transform(h, lambda x, i: F.xxhash64(F.get(h, i - 1), x)),
-        )
-        marked = let(
-            rolled,
-            lambda r: F.filter(
-                F.transform(r, lambda x, i: F.when(cut_after(r, x, i), i)),
-                lambda end: end.isNotNull(),
-            ),
-        )
-        return let(marked, lambda ends: between(lines, ends))
-
-    return let(F.split(text, "\n"), of_lines)
-
-
-def _several_lines(text: Column) -> Column:
-    """Chunks that may be removed: two lines or more, not only white space."""
-    return F.filter(
-        chunks(text), lambda c: (c["n_lines"] > 1) & c["text"].rlike(r"[^\x20\x09-\x0D]")
-    )
+        return F.transform(F.slice(lines, 2, F.size(lines)), pair)
 
+    lines = F.transform(F.split(text, "\n"), hashed)
+    return let(F.filter(lines, lambda line: line.isNotNull()), pairs)
 
-def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, starts): the chunks that an earlier occurrence makes superfluous."""
-    found = documents.where("text IS NOT NULL").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_several_lines(F.col("text"))).alias("c")
+
+def _same_document(documents: DataFrame, found: DataFrame) -> Column:
+    same_id = documents["doc_id"].eqNullSafe(found["_id"])
+    return same_id & (F.xxhash64(documents["text"]) == found["_hash"])
+
+
+def _ambiguous_hashes(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Line hashes that different lines share, found by comparing the lines themselves."""
+    places = repeated.groupBy("_id", "_hash").agg(
+        F.array_union(F.collect_set("start"), F.collect_set("end")).alias("_places")
+    )
+    own = documents.select("doc_id", "text")
+    lines = own.join(places, _same_document(own, places)).select(
+        F.explode(
+            let(F.split("text", "\n"), lambda x: F.transform("_places", lambda at: F.get(x, at)))
+        ).alias("line")
     )
-    twice = found.groupBy(F.col("c.hash").alias("hash")).agg(F.count("*").alias("n"))
-    twice = twice.where("n > 1").select("hash")
+    lines = lines.distinct().groupBy(F.xxhash64("line").alias("hash"))
+    return lines.agg(F.count("*").alias("n")).where("n > 1").select("hash")
+
+
+def repeated_lines(documents: DataFrame) -> DataFrame:
+    """(_id, _hash, _removed): line numbers that lie in later occurrences of a passage."""
     spark = documents.sparkSession
-    compared = storage.store(
+    rolled = documents.where("text IS NOT NULL").select(
+        F.col("doc_id").alias("_id"),
+        F.xxhash64("text").alias("_hash"),
+        F.inline(rolling_hashes(F.col("text"))),
+    )
+    place = F.struct("_id", "_hash", "start")
+    first = rolled.groupBy(ROLLING).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    first = first.where("first <> last").select(*ROLLING, "first")
+    repeated = rolled.join(first, ROLLING).withColumn("later", place != F.col("first")).drop("first")
+    repeated = storage.store(spark, repeated, storage.fresh_location(spark, "repeated-lines"))
+    ambiguous = storage.store(
         spark,
-        found.select("doc_id", "text_hash", "c.start", "c.hash", "c.text").join(twice, "hash"),
-        storage.fresh_location(spark, "repeated-chunks"),
+        _ambiguous_hashes(documents, repeated),
+        storage.fresh_location(spark, "ambiguous-lines"),
     )
-    place = F.struct("doc_id", "text_hash", "start")
-    first = compared.groupBy("hash", "text").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    first = first.where("first <> last").select("hash", "text", "first")
-    superfluous = compared.join(first, ["hash", "text"]).where(place != F.col("first"))
-    return superfluous.groupBy("doc_id", "text_hash").agg(F.collect_set("start").alias("starts"))
+    certain = repeated.where("later").join(ambiguous, "hash", "left_anti")
+    certain = certain.join(ambiguous.withColumnRenamed("hash", "next_hash"), "next_hash", "left_anti")
+    covered = F.flatten(F.collect_set(F.sequence("start", "end")))
+    return certain.groupBy("_id", "_hash").agg(F.array_distinct(covered).alias("_removed"))
 
 
 def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
     """The documents without repeated chunks, plus ``n_removed_lines``.
 
-    Repeats inside one document count as well. Texts without any keep every
-    byte; NULL stays NULL. Of equal documents, the one with the smallest id
-    keeps its text and the others lose all lines but a last single one. Rows
-    equal in id and text are one document and keep the same text. Other
-    columns pass through; a column named ``n_removed_lines`` is replaced.
+    Repeats inside one document count as well. A line that repeats alone,
+    between other neighbours, stays. Texts without repeats keep every byte;
+    NULL stays NULL. Of equal documents of several lines, the one with the
+    smallest id keeps its text and the others lose theirs. Rows equal in id
+    and text are one document and keep the same text. Should two different
+    lines have one hash, passages with either stay. Other columns pass
+    through; a column named ``n_removed_lines`` is replaced.
     """
     columns = [c for c in documents.columns if c.lower() != "n_removed_lines"]
-    starts = repeated_chunks(documents).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("starts").alias("_starts")
-    )
-    rows = documents.select(*columns).join(
-        starts,
-        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")),
-        "left",
-    )
+    rows = documents.select(*columns)
+    removed = repeated_lines(documents)
+    rows = rows.join(removed, _same_document(rows, removed), "left")
+
+    def without_removed(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+        left = F.array_except(numbers, F.col("_removed"))
+        return F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n")
 
-    def kept(c: Column) -> Column:
-        return (c["n_lines"] < 2) | ~F.array_contains("_starts", c["start"])
-
-    left = F.when(
-        F.col("_starts").isNotNull(), F.filter(chunks(F.col("text")), kept)
-    )  # only rewritten documents are cut again
-    removed = F.aggregate("_left", F.lit(0), lambda n, c: n + c["n_lines"])
-    text = F.when(
-        F.col("_left").isNotNull(), F.array_join(F.transform("_left", lambda c: c["text"]), "\n")
-    ).otherwise(F.col("text"))
-    lines = F.size(F.split("text", "\n"))
-    return rows.withColumn("_left", left).select(
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(
+        let(F.split("text", "\n"), without_removed)
+    )
+    return rows.select(
         *(text.alias(c) if c.lower() == "text" else F.col(c) for c in columns),
-        F.coalesce(lines - removed, F.lit(0)).cast("long").alias("n_removed_lines"),
+        F.coalesce(F.array_size("_removed"), F.lit(0)).cast("long").alias("n_removed_lines"),
     )

@@ -1,11 +1,8 @@
 """Removal of repeated passages; all texts are made up for the test."""
 
 import random
-from collections import defaultdict
 
-from pyspark.sql import functions as F
-
-from shelfcast.llm.line_dedup import chunks, remove_repeated_chunks
+from shelfcast.llm.line_dedup import remove_repeated_chunks
 
 
 def made_documents():
@@ -14,40 +11,45 @@ def made_documents():
     def fresh(n):
         return [f"line {rng.random()}" for _ in range(n)]
 
-    passage = fresh(12)
-    texts = [None, "", "\n\n\n", "one", "x\ny", "same\n" * 9]
-    for _ in range(20):
+    passages = [fresh(12), fresh(2), fresh(3)[:1] + ["", " "] + fresh(2)]
+    texts = [None, "", "\n\n\n", "one", "x\ny", "same\n" * 9, "x\nz\ny"]
+    for i in range(30):
+        passage = passages[i % 3]
         texts.append("\n".join(fresh(rng.randint(0, 9)) + passage + fresh(rng.randint(1, 9))))
-    texts += [texts[6], texts[6], "\n".join(fresh(4000))]
+    texts += [texts[7], texts[7], "\n".join(fresh(4000))]
     return texts
 
 
-def test_equals_a_plain_pass_over_all_chunks(spark):
-    texts = made_documents()
-    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, start string")
-    cut = {r[0]: r[1] for r in df.select("doc_id", chunks(F.col("text"))).collect()}
-    seen, want, lost = set(), {}, defaultdict(int)
-    for i, text in enumerate(texts):
+def plain_pass(texts):
+    """What is left of each text, and how many lines went, by one pass in order."""
+    seen, left = set(), []
+    for text in texts:
         if text is None:
-            want[i] = None
+            left.append((None, 0))
             continue
-        assert "\n".join(c["text"] for c in cut[i]) == text
-        kept = []
-        for c in cut[i]:
-            repeated = c["n_lines"] > 1 and c["text"].strip() and c["text"] in seen
-            seen.add(c["text"])
-            if repeated:
-                lost[i] += c["n_lines"]
-            else:
-                kept.append(c["text"])
-        want[i] = "\n".join(kept)
+        lines = text.split("\n")
+        filled = [i for i, line in enumerate(lines) if line.strip()]
+        removed = set()
+        for a, b in zip(filled, filled[1:]):
+            if (lines[a], lines[b]) in seen:
+                removed.update(range(a, b + 1))
+            seen.add((lines[a], lines[b]))
+        kept = [line for i, line in enumerate(lines) if i not in removed]
+        left.append(("\n".join(kept), len(removed)))
+    return left
+
+
+def test_equals_a_plain_pass_over_all_lines(spark):
+    texts = made_documents()
+    rows = [(i, t, "x") for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, start string")
     found = remove_repeated_chunks(df)
     assert found.columns == [*df.columns, "n_removed_lines"]
-    rows = {r["doc_id"]: r for r in found.collect()}
-    assert {i: r["text"] for i, r in rows.items()} == want
-    assert {i: r["n_removed_lines"] for i, r in rows.items() if r["n_removed_lines"]} == dict(lost)
-    # The passage starts at another line in each document and is still found.
-    assert all(lost[i] >= 6 for i in range(7, 26))
+    got = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in found.collect()}
+    assert [got[i] for i in range(len(texts))] == plain_pass(texts)
+    # Each passage goes whole, wherever it starts, and nothing else does.
+    lengths = (12, 2, 5)
+    assert [got[i][1] for i in range(7, 37)] == [0, 0, 0] + [lengths[i % 3] for i in range(3, 30)]
 
 
 def test_rows_with_shared_or_missing_ids(spark):
@@ -55,6 +57,6 @@ def test_rows_with_shared_or_missing_ids(spark):
     rows = [(1, text), (1, text), (None, text + "\nend"), (1, "other")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     found = remove_repeated_chunks(df).collect()
-    assert sorted(len(r["text"]) for r in found if r["doc_id"] == 1)[0] == 5
+    assert sorted(r["text"] for r in found if r["doc_id"] == 1) == ["", "", "other"]
     assert len(found) == 4
     assert remove_repeated_chunks(df.limit(0)).count() == 0
