@@ -18,4 +18,4 @@ Layout:
   quality counts and promotion.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

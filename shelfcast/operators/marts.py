@@ -136,7 +136,7 @@ def daily_distinct_orders(staged: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_distinct_orders(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_distinct_orders(staged: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct invoices per product and day (HyperLogLog++).
 
     One aggregation stage with fixed-size sketches instead of the exact

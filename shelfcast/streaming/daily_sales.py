@@ -2,22 +2,19 @@
 
 Exact distinct order counts cannot be kept by a streaming aggregate, and
 late lines must still count in their own day. The job therefore keeps an
-invoice-level table, (product, day, invoice) with unit and revenue sums,
-partitioned by day, and each micro-batch:
-
-1. reduces its clean lines to (product, day, invoice) partial sums;
-2. merges them into the invoice-level rows of the days they touch, and
-   replaces those day partitions (merged rows are staged first, since the
-   table is read and rewritten by the same step). Every row of a day
-   records the last batch merged into it, so a replayed batch skips days it
-   already reached and never counts twice;
-3. recomputes the fact rows of the batch's days from the invoice-level
-   table and replaces those day partitions of the fact.
-
-Only the days a batch touches are read or written, the invoice-level table
-stays compact (one row per product, day and invoice), and the fact is always
-a function of it, so a stop and restart gives the same fact as one pass
-over all lines.
+invoice-level table, (product, day, invoice) with unit and revenue sums, and
+each micro-batch:
+
+1. reduces its clean lines to (product, day, invoice) partial sums and adds
+   them as a folder of its own;
+2. recomputes the fact rows of the products and days it touches from the
+   partial sums of all batches so far, and adds those as a folder, too.
+
+On reading, the newest row of a product and day is the fact. Nothing stored
+earlier is changed or deleted. A stop halfway leaves a batch without its
+commit marker; readers pass over it, and the restart writes the same batch
+again, so nothing is lost or counted twice. Work is spread by product, day and
+invoice, so a busy day is shared by many tasks.
 """
 
 from __future__ import annotations
@@ -29,11 +26,15 @@ from shelfcast.operators.cleaning import clean_transactions
 from shelfcast.sources import storage
 from shelfcast.sources.invoices import normalise_transactions
 from shelfcast.sources.schemas import DAILY_COLUMNS, EXPORT_SCHEMA
-from shelfcast.streaming.sources import run_to_completion, stream_files
+from shelfcast.streaming.sources import (
+    MAX_FILES_PER_TRIGGER,
+    batch_folder,
+    committed_batches,
+    run_to_completion,
+    stream_files,
+)
 
 KEY = ["stock_code", "invoice_date", "invoice"]
-INVOICE_SCHEMA = ("stock_code string, invoice_date date, invoice string, units bigint, "
-                  "revenue double, applied_batch bigint")
 
 
 def invoice_partials(staged: DataFrame) -> DataFrame:
@@ -51,58 +52,50 @@ def fact_from_invoices(invoices: DataFrame) -> DataFrame:
     )
 
 
-def _replace_days(df: DataFrame, path: str) -> None:
-    (
-        df.repartition("invoice_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("invoice_date")
-        .parquet(path)
+def merge_batch(spark: SparkSession, partials: DataFrame, batch_id: int,
+                invoices_path: str, fact_path: str) -> None:
+    """Add one batch's invoice partials and the fact rows that they change."""
+    own = batch_folder(invoices_path, batch_id)
+    # Sorted by day, so that later batches skip row groups of other days.
+    partials.sortWithinPartitions("invoice_date").write.mode("overwrite").parquet(own)
+    added = spark.read.parquet(own)
+    earliest, latest = added.agg(F.min("invoice_date"), F.max("invoice_date")).first()
+    touched = added.select("stock_code", "invoice_date").distinct()
+    stored = spark.read.parquet(*committed_batches(spark, invoices_path, up_to=batch_id))
+    invoices = (
+        stored.where(F.col("invoice_date").between(F.lit(earliest), F.lit(latest)))
+        .join(touched, ["stock_code", "invoice_date"], "left_semi")
+        .groupBy(*KEY)
+        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    )
+    changed = fact_from_invoices(invoices).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    changed.write.mode("overwrite").parquet(batch_folder(fact_path, batch_id))
+
+
+def current_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The newest row of every product and day."""
+    rows = spark.read.parquet(*committed_batches(spark, fact_path))
+    values = [c for c in DAILY_COLUMNS if c not in ("stock_code", "invoice_date")]
+    newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
+    return (
+        rows.groupBy("stock_code", "invoice_date")
+        .agg(newest)
+        .select("stock_code", "invoice_date", "newest.*")
+        .select(*DAILY_COLUMNS)
     )
 
 
-def merge_batch(spark: SparkSession, partials: DataFrame, batch_id: int,
-                invoices_path: str, fact_path: str) -> None:
-    """Merge one batch's invoice partials and refresh the fact of its days."""
-    days = storage.checkpointed(partials.select("invoice_date").distinct())
-    # One row per calendar day the batch touches: bounded by the calendar.
-    touched = F.broadcast(days)
-    # Day partitions are replaced by dynamic overwrite, which leaves no
-    # commit marker at the table root; days carry their own batch marker.
-    if storage.exists(spark, invoices_path):
-        stored = spark.read.parquet(invoices_path).join(touched, "invoice_date", "left_semi")
-    else:
-        stored = spark.createDataFrame([], INVOICE_SCHEMA)
-    reached = stored.where(F.col("applied_batch") >= batch_id).select("invoice_date").distinct()
-    fresh = days.join(reached, "invoice_date", "left_anti")
-    if fresh.take(1):
-        merged = (
-            stored.drop("applied_batch")
-            .unionByName(partials)
-            .join(F.broadcast(fresh), "invoice_date", "left_semi")
-            .groupBy(*KEY)
-            .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
-            .withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
-        )
-        staging = storage.fresh_location(spark, "daily-sales-staging")
-        storage.write_new(merged, staging)
-        _replace_days(spark.read.parquet(staging), invoices_path)
-        storage.remove_own(spark, staging)
-    current = spark.read.parquet(invoices_path).join(touched, "invoice_date", "left_semi")
-    _replace_days(fact_from_invoices(current).select(*DAILY_COLUMNS), fact_path)
-
-
-def maintain_daily_sales(spark: SparkSession, export_path: str, location: str) -> DataFrame:
+def maintain_daily_sales(spark: SparkSession, export_path: str, location: str,
+                         max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Run the stream over all available files; returns the fact."""
     invoices_path = f"{location}/invoices"
     fact_path = f"{location}/fct_daily_sales_all"
     staged = clean_transactions(
-        normalise_transactions(stream_files(spark, export_path, EXPORT_SCHEMA))
+        normalise_transactions(stream_files(spark, export_path, EXPORT_SCHEMA, max_files))
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if batch.take(1):
-            merge_batch(spark, invoice_partials(batch), batch_id, invoices_path, fact_path)
+        merge_batch(spark, invoice_partials(batch), batch_id, invoices_path, fact_path)
 
     writer = (
         staged.select(*KEY, "quantity", "revenue")
@@ -110,4 +103,4 @@ def maintain_daily_sales(spark: SparkSession, export_path: str, location: str) -
         .option("checkpointLocation", f"{location}/checkpoint")
     )
     run_to_completion(writer)
-    return spark.read.parquet(fact_path).select(*DAILY_COLUMNS)
+    return current_fact(spark, fact_path)

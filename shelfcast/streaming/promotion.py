@@ -26,7 +26,7 @@ from shelfcast.operators import replay
 from shelfcast.operators.promotion import distinct_runs
 from shelfcast.sources import storage
 from shelfcast.sources.schemas import CHALLENGER_REPORT_SCHEMA
-from shelfcast.streaming.sources import run_to_completion, stream_files
+from shelfcast.streaming.sources import MAX_FILES_PER_TRIGGER, run_to_completion, stream_files
 
 STATE_COLUMNS = ["model_key", "mae", "trained_at", "model_path", "champion_run_id"]
 # The last run folded into a key's state, in replay order.
@@ -113,11 +113,11 @@ def advance(previous: DataFrame, new_runs: DataFrame, all_runs: DataFrame,
 
 
 def maintain_champions(spark: SparkSession, reports_path: str, champions: DataFrame,
-                       location: str) -> DataFrame:
+                       location: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Run the stream over all available reports; returns the champion state."""
     stored_reports = f"{location}/reports"
     state_path = f"{location}/champions"
-    reports = stream_files(spark, reports_path, CHALLENGER_REPORT_SCHEMA)
+    reports = stream_files(spark, reports_path, CHALLENGER_REPORT_SCHEMA, max_files)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if not batch.take(1):

@@ -2,44 +2,47 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.cleaning import RULE_ORDER, rejection_rules
-from shelfcast.sources import storage
+from shelfcast.operators.cleaning import rejection_rules
 from shelfcast.sources.invoices import normalise_transactions
 from shelfcast.sources.schemas import EXPORT_SCHEMA
-from shelfcast.streaming.sources import run_to_completion, stream_files
+from shelfcast.streaming.sources import (
+    MAX_FILES_PER_TRIGGER,
+    batch_folder,
+    committed_batches,
+    run_to_completion,
+    stream_files,
+)
 
 
-def rule_flags(lines: DataFrame) -> DataFrame:
-    """One row per (line, rule) with whether the line fails it, plus rows_seen."""
+def rule_counts(lines: DataFrame) -> DataFrame:
+    """One row: how many lines fail each rule, fail any, and were seen."""
     rules = rejection_rules()
-    any_rule = F.lit(False)
-    for cond in rules.values():
-        any_rule = any_rule | cond
-    flags = [F.struct(F.lit(n).alias("rule"), c.alias("failed")) for n, c in rules.items()]
-    flags.append(F.struct(F.lit("any").alias("rule"), any_rule.alias("failed")))
-    flags.append(F.struct(F.lit("rows_seen").alias("rule"), F.lit(True).alias("failed")))
-    return lines.select(F.explode(F.array(*flags)).alias("f")).select("f.rule", "f.failed")
+    failed = [F.count_if(condition).alias(name) for name, condition in rules.items()]
+    any_rule = reduce(or_, rules.values())
+    return lines.agg(*failed, F.count_if(any_rule).alias("any"), F.count("*").alias("rows_seen"))
 
 
 def count_rejections(spark: SparkSession, export_path: str, counts_path: str,
-                     checkpoint: str) -> DataFrame:
+                     checkpoint: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Keep the six running counts current; returns them.
 
-    The counts are a streaming aggregation over six keys, kept in the state
+    The counts are one row of a streaming aggregation, kept in the state
     store of the checkpoint. Each batch stores the complete current counts
     in its own folder (a replayed batch rewrites only its own folder, with
     the same values); the newest committed batch folder holds the counts.
     """
-    lines = normalise_transactions(stream_files(spark, export_path, EXPORT_SCHEMA))
-    counts = rule_flags(lines).groupBy("rule").agg(
-        F.count_if("failed").cast("bigint").alias("rows_failed")
-    )
+    lines = normalise_transactions(stream_files(spark, export_path, EXPORT_SCHEMA, max_files))
+    counts = rule_counts(lines)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id:012d}")
+        by_rule = batch.unpivot([], batch.columns, "rule", "rows_failed")
+        by_rule.coalesce(1).write.mode("overwrite").parquet(batch_folder(counts_path, batch_id))
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -52,11 +55,7 @@ def count_rejections(spark: SparkSession, export_path: str, counts_path: str,
 
 def latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The counts stored by the newest committed batch."""
-    for name in reversed(storage.list_children(spark, counts_path)):
-        path = f"{counts_path}/{name}"
-        if name.startswith("batch=") and storage.is_committed(spark, path):
-            return spark.read.parquet(path)
-    raise FileNotFoundError(f"no committed counts under {counts_path}")
-
-
-RULES_AND_ROWS = ("rows_seen",) + RULE_ORDER
+    batches = committed_batches(spark, counts_path)
+    if not batches:
+        raise FileNotFoundError(f"no committed counts under {counts_path}")
+    return spark.read.parquet(batches[-1])

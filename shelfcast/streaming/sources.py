@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from shelfcast.sources import storage
 
-# Files per micro-batch: bounds the size of a batch on a large backlog.
+# Files per micro-batch unless a job is given another number: it bounds the
+# size of a batch on a large backlog.
 MAX_FILES_PER_TRIGGER = 64
 
 
@@ -34,3 +35,15 @@ def run_to_completion(writer) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def batch_folder(path: str, batch_id: int) -> str:
+    """Folder of one micro-batch; names sort in batch order."""
+    return f"{path}/batch={batch_id:012d}"
+
+
+def committed_batches(spark: SparkSession, path: str, up_to: int | None = None) -> list[str]:
+    """Folders of the batches whose write finished, oldest first."""
+    folders = [f"{path}/{n}" for n in storage.list_children(spark, path) if n.startswith("batch=")]
+    last = None if up_to is None else batch_folder(path, up_to)
+    return [f for f in folders if (last is None or f <= last) and storage.is_committed(spark, f)]

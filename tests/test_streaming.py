@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 
 from shelfcast.operators.cleaning import clean_transactions, rejection_counts
 from shelfcast.operators.marts import daily_sales
@@ -12,6 +14,7 @@ from shelfcast.operators.promotion import distinct_runs
 from shelfcast.operators.replay import final_champions, replay_promotions
 from shelfcast.sources.invoices import normalise_transactions
 from shelfcast.sources.tables import read_table
+from shelfcast.streaming import daily_sales as daily_stream
 from shelfcast.streaming.daily_sales import maintain_daily_sales
 from shelfcast.streaming.promotion import maintain_champions
 from shelfcast.streaming.quality_counts import count_rejections
@@ -120,11 +123,7 @@ def test_promotion_stream_in_order_and_late(spark, tables_dir, tmp_path):
         assert _rows(state) == want
 
 
-def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
-    from datetime import date
-
-    from shelfcast.streaming.daily_sales import merge_batch
-
+def test_stopped_and_replayed_batches_count_once(spark, tmp_path, monkeypatch):
     schema = "stock_code string, invoice_date date, invoice string, units bigint, revenue double"
     first = spark.createDataFrame([("A", date(2024, 7, 5), "1", 2, 2.0),
                                    ("B", date(2024, 7, 5), "2", 3, 3.0),
@@ -132,10 +131,21 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     late = spark.createDataFrame([("A", date(2024, 7, 5), "4", 5, 5.0),
                                   ("A", date(2024, 7, 4), "5", 1, 1.0)], schema)
     inv, fact = str(tmp_path / "inv"), str(tmp_path / "fact")
-    merge_batch(spark, first, 0, inv, fact)
-    merge_batch(spark, late, 1, inv, fact)
-    merge_batch(spark, late, 1, inv, fact)  # the same batch again, as after a restart
-    got = sorted((r["stock_code"], r["invoice_date"], r["units_sold"], r["n_orders"])
-                 for r in spark.read.parquet(fact).collect())
-    assert got == [("A", date(2024, 7, 4), 1, 1), ("A", date(2024, 7, 5), 7, 2),
-                   ("A", date(2024, 7, 6), 1, 1), ("B", date(2024, 7, 5), 3, 1)]
+
+    def rows():
+        return sorted((r["stock_code"], r["invoice_date"], r["units_sold"], r["n_orders"])
+                      for r in daily_stream.current_fact(spark, fact).collect())
+
+    def stop(invoices):
+        raise InterruptedError
+
+    daily_stream.merge_batch(spark, first, 0, inv, fact)
+    before = rows()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(daily_stream, "fact_from_invoices", stop)
+        daily_stream.merge_batch(spark, late, 1, inv, fact)
+    assert rows() == before  # stopped between the two writes: no day is lost
+    for _ in range(2):  # the restart runs the batch again, even if it had finished
+        daily_stream.merge_batch(spark, late, 1, inv, fact)
+        assert rows() == [("A", date(2024, 7, 4), 1, 1), ("A", date(2024, 7, 5), 7, 2),
+                          ("A", date(2024, 7, 6), 1, 1), ("B", date(2024, 7, 5), 3, 1)]
