@@ -7,10 +7,8 @@ depends on inference and every column is pruned at the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -85,8 +83,6 @@ DAILY_SCHEMA = _schema(
 )
 DAILY_COLUMNS = DAILY_SCHEMA.fieldNames()
 
-PRODUCT_DIM_SCHEMA = _schema(("stock_code", StringType()), ("description", StringType()))
-
 # One training run's report.
 REPORT_FIELDS = (
     ("mae", DoubleType()),
@@ -112,17 +108,6 @@ CHALLENGER_REPORT_SCHEMA = _schema(
 CHAMPION_SCHEMA = _schema(("model_key", StringType()), *REPORT_FIELDS, ("model_path", StringType()))
 CHAMPION_COLUMNS = CHAMPION_SCHEMA.fieldNames()
 
-DECISION_SCHEMA = _schema(
-    ("run_id", LongType()),
-    ("model_key", StringType()),
-    ("promoted", BooleanType()),
-    ("reason", StringType()),
-    ("challenger_mae", DoubleType()),
-    ("champion_mae", DoubleType()),
-)
-
-SERIES_DICTIONARY_SCHEMA = _schema(("stock_code", StringType()), ("series_id", IntegerType()))
-
 # Schemas of the tables a job folder holds, by table name.
 TABLE_SCHEMAS = {
     "invoice_lines": EXPORT_SCHEMA,
