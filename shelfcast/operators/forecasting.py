@@ -22,11 +22,21 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions import floor_at_zero
-from shelfcast.operators.features import FEATURES, TARGET
+from shelfcast.operators.features import (
+    FEATURES,
+    LAGS,
+    ORDER,
+    ROLLING,
+    SERIES,
+    TARGET,
+    attach_series_id,
+    calendar_columns,
+    distinct_daily_rows,
+)
 from shelfcast.sources import storage
 
 
@@ -83,6 +93,47 @@ def score(model: PipelineModel, frame: DataFrame) -> DataFrame:
     )
 
 
+def forecast_ahead(model: PipelineModel, daily: DataFrame, dictionary: DataFrame,
+                   days: int = 28) -> DataFrame:
+    """(stock_code, forecast_date, prediction, baseline) of the days after the latest one.
+
+    Every series long enough for the longest lag gets ``days`` rows. Each day
+    counts as the next row of its series, and its lags and means reach back to
+    predictions once actual sales run out. ``baseline`` repeats the last seven
+    actual values. One row per series holds its known and predicted units; all
+    series advance together, day by day, and each day is checkpointed so that
+    no forecast is computed twice.
+    """
+    known = max(LAGS)
+    latest = daily.agg(F.max(ORDER)).first()[0]
+    rows = F.sort_array(F.collect_list(F.struct(ORDER, F.col(TARGET).cast("double").alias(TARGET))))
+    series = distinct_daily_rows(daily).groupBy(SERIES).agg(rows.alias("rows"))
+    series = series.where(F.size("rows") >= known).select(
+        SERIES, F.slice("rows", -known, known)[TARGET].alias("units")
+    )
+    series = storage.checkpointed(attach_series_id(series, dictionary))
+
+    def mean_of_last(n: int) -> Column:
+        return F.aggregate(F.slice("units", -n, n), F.lit(0.0), lambda total, x: total + x) / n
+
+    for ahead in range(1, days + 1):
+        day = series.withColumn(ORDER, F.date_add(F.lit(latest), ahead)).select(
+            "*",
+            *(F.element_at("units", -k).alias(f"lag_{k}") for k in LAGS),
+            *(mean_of_last(n).alias(f"rolling_mean_{n}") for n in ROLLING),
+            *calendar_columns(),
+        )
+        units = F.array_append("units", F.col("prediction")).alias("units")
+        series = storage.checkpointed(score(model, day).select(SERIES, units, "series_id"))
+
+    return series.select(SERIES, "units", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("at")).select(
+        SERIES,
+        F.date_add(F.lit(latest), F.col("at") + 1).alias("forecast_date"),
+        F.get("units", F.col("at") + known).alias("prediction"),
+        F.get("units", F.col("at") % 7 + (known - 7)).alias("baseline"),
+    )
+
+
 def feature_importances(spark: SparkSession, model: PipelineModel,
                         features=FEATURES) -> DataFrame:
     """Split-gain importance of each predictor (a handful of rows)."""

@@ -78,7 +78,7 @@ def history_train_challenger(spark: SparkSession, tables_dir: str,
     return _report_only(train_challenger_on(spark, frame, dictionary, location, params=params))
 
 
-def _fit_on_history(spark: SparkSession, tables_dir: str, params: forecasting.ForecasterParams):
+def fit_on_history(spark: SparkSession, tables_dir: str, params: forecasting.ForecasterParams):
     split = _split(history_feature_frame(spark, tables_dir))
     return split, forecasting.fit_forecaster(split.where(~F.col("is_test")), params)
 
@@ -86,14 +86,14 @@ def _fit_on_history(spark: SparkSession, tables_dir: str, params: forecasting.Fo
 def fit_forecaster(spark: SparkSession, tables_dir: str,
                    params: forecasting.ForecasterParams = PRODUCTION) -> DataFrame:
     """Fit on the demand feed's training rows; report predictor importances."""
-    _, model = _fit_on_history(spark, tables_dir, params)
+    _, model = fit_on_history(spark, tables_dir, params)
     return forecasting.feature_importances(spark, model)
 
 
 def score_holdout(spark: SparkSession, tables_dir: str,
                   params: forecasting.ForecasterParams = PRODUCTION) -> DataFrame:
     """One-step-ahead forecasts of every holdout row of the demand feed."""
-    split, model = _fit_on_history(spark, tables_dir, params)
+    split, model = fit_on_history(spark, tables_dir, params)
     scored = forecasting.score(model, split.where("is_test"))
     return scored.select("stock_code", "invoice_date", "units_sold", "prediction")
 
@@ -101,7 +101,7 @@ def score_holdout(spark: SparkSession, tables_dir: str,
 def model_store(spark: SparkSession, tables_dir: str,
                 params: forecasting.ForecasterParams = PRODUCTION) -> DataFrame:
     """Save a fitted forecaster as a bundle and read its predictor order back."""
-    _, model = _fit_on_history(spark, tables_dir, params)
+    _, model = fit_on_history(spark, tables_dir, params)
     location = storage.job_location(spark, tables_dir, "model_store")
     dictionary = series_ids(inputs.demand_feed(spark, tables_dir))
     path = forecasting.save_bundle(model, dictionary, f"{location}/models")

@@ -29,6 +29,11 @@ def demand_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "demand_history")
 
 
+def feed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Own product of each code of the demand feed, NULL where there is none."""
+    return read_table(spark, tables_dir, "feed_products")
+
+
 def challenger_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "challenger_reports")
 

@@ -20,6 +20,8 @@ next call starts a new one and reads the export again.
 
 from __future__ import annotations
 
+from datetime import datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +34,16 @@ from shelfcast.plans import inputs
 from shelfcast.plans.forecasting import train_challenger_on
 from shelfcast.plans.marts import build_marts
 from shelfcast.sources import storage
-from shelfcast.sources.schemas import CHAMPION_COLUMNS
+from shelfcast.sources.schemas import CHAMPION_COLUMNS, CHAMPION_SCHEMA
 from shelfcast.sources.tables import load_raw_table, raw_snapshot, read_table
 
 # Model key of the weekly top-50 forecaster.
 DEFAULT_MODEL_KEY = "weekly-top50"
+BACKFILL_FIELDS = ("n_series", "n_train", "n_test", "baseline_mae", "mae", "champion_mae", "promoted")
+BACKFILL_SCHEMA = (
+    "run_date date, n_series bigint, n_train bigint, n_test bigint, baseline_mae double, "
+    "mae double, champion_mae double, promoted boolean"
+)
 
 
 def _step(spark: SparkSession, base: str, make) -> DataFrame:
@@ -68,13 +75,17 @@ def open_run(spark: SparkSession, base: str) -> str:
 
 def run_weekly_retrain(spark: SparkSession, export: DataFrame, champions: DataFrame,
                        location: str, model_key: str = DEFAULT_MODEL_KEY,
-                       params: ForecasterParams = ForecasterParams()) -> DataFrame:
-    """Run (or resume) one weekly retrain in ``location``; returns its summary."""
+                       params: ForecasterParams = ForecasterParams(),
+                       table: str = "raw_transactions") -> DataFrame:
+    """Run (or resume) one weekly retrain in ``location``; returns its summary.
+
+    ``table`` is the catalog table that is pointed at the run's raw lines.
+    """
     raw = raw_snapshot(spark, export, f"{location}/raw_snapshot")
     raw_base = f"{location}/raw_transactions"
 
     def load() -> DataFrame:
-        n = load_raw_table(spark, raw, raw_base)
+        n = load_raw_table(spark, raw, raw_base, table=table)
         return spark.createDataFrame([(n,)], "rows_loaded bigint")
 
     rows_loaded = _step(spark, f"{location}/steps/raw_loaded", load).first()["rows_loaded"]
@@ -148,3 +159,49 @@ def weekly_retrain(spark: SparkSession, tables_dir: str, model_key: str = DEFAUL
         model_key,
         params,
     )
+
+
+def missed_starts(latest: datetime, runs: int) -> list[datetime]:
+    """The last ``runs`` Mondays, 03:00, that are not after ``latest``, oldest first."""
+    monday = datetime.combine(latest.date() - timedelta(days=latest.weekday()), time(3))
+    if monday > latest:
+        monday -= timedelta(weeks=1)
+    return [monday - timedelta(weeks=back) for back in reversed(range(runs))]
+
+
+def run_backfill(spark: SparkSession, lines: DataFrame, location: str, runs: int = 3,
+                 model_key: str = DEFAULT_MODEL_KEY,
+                 params: ForecasterParams = ForecasterParams()) -> DataFrame:
+    """Make up missed weekly runs in date order; one summary row per run.
+
+    Each run sees only the normalised ``lines`` dated before its start, and
+    its champion is the one that earlier runs left; the first has none.
+    """
+    champions = spark.createDataFrame([], CHAMPION_SCHEMA)
+    rows = []
+    for start in missed_starts(lines.agg(F.max("invoice_ts")).first()[0], runs):
+        folder = f"{location}/{start.date()}"
+        known = lines.where(F.col("invoice_ts") < F.lit(start).cast("timestamp_ntz"))
+        summary = run_weekly_retrain(spark, known, champions, folder, model_key, params, "raw_backfill")
+        row = summary.select(*BACKFILL_FIELDS).first()
+        rows.append((start.date(), *row))
+        if row["promoted"]:
+            champions = spark.read.parquet(storage.latest_version(spark, f"{folder}/champion_metrics"))
+    return spark.createDataFrame(rows, BACKFILL_SCHEMA)
+
+
+def retrain_backfill(spark: SparkSession, tables_dir: str, runs: int = 3,
+                     params: ForecasterParams = ForecasterParams()) -> DataFrame:
+    """The latest weekly runs anew, each on the lines known by its start.
+
+    A backfill that was stopped goes on where it was; one that finished or
+    failed is closed, and the next call starts another.
+    """
+    location = open_run(spark, storage.job_location(spark, tables_dir, "retrain_backfill"))
+    try:
+        summary = run_backfill(spark, inputs.raw_lines(spark, tables_dir), location, runs, params=params)
+    except (quality.QualityCheckFailed, ValueError):
+        _close(spark, location, "failed")
+        raise
+    _close(spark, location, "finished")
+    return summary

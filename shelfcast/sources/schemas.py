@@ -83,6 +83,9 @@ DAILY_SCHEMA = _schema(
 )
 DAILY_COLUMNS = DAILY_SCHEMA.fieldNames()
 
+# Which own product each code of the demand feed stands for.
+FEED_PRODUCT_SCHEMA = _schema(("feed_code", StringType()), ("product_code", StringType()))
+
 # One training run's report.
 REPORT_FIELDS = (
     ("mae", DoubleType()),
@@ -113,6 +116,7 @@ TABLE_SCHEMAS = {
     "invoice_lines": EXPORT_SCHEMA,
     "invoice_lines_legacy": LEGACY_EXPORT_SCHEMA,
     "demand_history": DAILY_SCHEMA,
+    "feed_products": FEED_PRODUCT_SCHEMA,
     "challenger_reports": CHALLENGER_REPORT_SCHEMA,
     "champion_metrics": CHAMPION_SCHEMA,
 }

@@ -19,6 +19,7 @@ TABLES = (
     "invoice_lines",
     "invoice_lines_legacy",
     "demand_history",
+    "feed_products",
     "challenger_reports",
     "champion_metrics",
 )

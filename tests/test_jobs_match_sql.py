@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfcast.plans import cleaning, evaluation, features, ingest, marts, promotion, quality
+from shelfcast.plans import cleaning, demand, evaluation, features, ingest, marts, promotion, quality
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -36,6 +36,7 @@ CASES = [
     (marts.materialize_marts, marts.MATERIALIZE_MARTS_SQL),
     (marts.history_backfill, marts.HISTORY_BACKFILL_SQL),
     (marts.daily_sales_upsert, marts.DAILY_SALES_UPSERT_SQL),
+    (demand.combined_daily_demand, demand.COMBINED_DAILY_DEMAND_SQL),
     (features.history_feature_frame, features.HISTORY_FEATURE_FRAME_SQL),
     (features.feature_frame, features.FEATURE_FRAME_SQL),
     (features.lag_features, features.LAG_FEATURES_SQL),
