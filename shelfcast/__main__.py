@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from shelfcast.plans import (
     cleaning,
+    demand,
     evaluation,
     features,
     forecasting,
@@ -28,19 +29,19 @@ from shelfcast.plans import (
     streaming_jobs,
 )
 
-MODULES = (cleaning, evaluation, features, forecasting, ingest, marts, promotion, quality,
-           retrain, streaming_jobs)
+MODULES = (cleaning, demand, evaluation, features, forecasting, ingest, marts, promotion,
+           quality, retrain, streaming_jobs)
 
 
 def available_jobs() -> dict:
-    """Public job functions of the plans modules, by name."""
+    """Public job functions of the plans modules, by name; other parameters keep their defaults."""
     jobs = {}
     for module in MODULES:
         for name in dir(module):
             fn = getattr(module, name)
             if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "")
                     == module.__name__ and fn.__code__.co_varnames[:2] == ("spark", "tables_dir")
-                    and fn.__code__.co_argcount == 2):
+                    and fn.__code__.co_argcount - len(fn.__defaults__ or ()) == 2):
                 jobs[name] = fn
     return jobs
 
