@@ -16,6 +16,12 @@ to any centre. So wherever a centre was refused, the documents of its star are
 compared again in finer buckets, on two or three bands at once. Those hold
 only closer documents, and each draws a centre of its own.
 
+Copies of one original are often closer to it than to each other, and in a large
+group the original is hardly ever drawn. But it is linked to every centre it
+meets, which its copies are not. So the finer buckets are compared again with
+the document that has the most links as their centre, and then with the next
+one, until a pass joins no more groups.
+
 Equal sets are merged before any of this, whatever their number.
 """
 
@@ -213,7 +219,8 @@ def compared(edges: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _links(sets: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+def _components(sets: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of all linked documents."""
     members = sets.select(F.col("first_id").alias("id"), F.explode("buckets").alias("bucket"))
     edges = _stored(star_edges(members), "candidates")
     ends = edges.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -228,7 +235,50 @@ def _links(sets: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
         F.col("first_id").alias("id"), F.explode(_finer_buckets()).alias("bucket")
     )
     more = star_edges(finer, drawn=True).join(tested, ["a", "b"], "left_anti")
-    return tested.union(compared(more, shingles, percent)).where("linked").select("a", "b")
+    tested = tested.union(_stored(compared(more, shingles, percent), "compared"))
+
+    components = connected_components(tested.where("linked").select("a", "b"))
+    while True:
+        finer = _stored(_with_busiest_centres(finer, tested, components), "open-buckets")
+        more = finer.where("component <> centre_component").select(
+            F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")
+        )
+        more = more.distinct().join(tested, ["a", "b"], "left_anti")
+        more = _stored(compared(more, shingles, percent), "compared")
+        links = more.where("linked").select("a", "b")
+        if links.isEmpty():
+            return components
+        tested = tested.union(more)
+        components = connected_components(components.toDF("a", "b").union(links))
+
+
+def _with_busiest_centres(members: DataFrame, tested: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, with the centre to compare them with.
+
+    The centre is the member with the most links. It is not among the rows, so
+    that the next call with them chooses another one.
+    """
+    ends = tested.where("linked").select(F.explode(F.array("a", "b")).alias("id"))
+    degrees = ends.groupBy("id").agg(F.count("*").alias("n_links"))
+    standing = degrees.join(components.withColumnRenamed("node", "id"), "id")
+    seen = members.select("id", "bucket").join(standing, "id", "left").select(
+        "id",
+        "bucket",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("component", "id").alias("component"),
+    )
+    drawn = F.col("id").bitwiseXOR(F.col("bucket"))  # settles ties in an order of each bucket
+    centres = seen.groupBy("bucket").agg(
+        F.max(F.struct("n_links", drawn.alias("drawn"), "id", "component")).alias("busiest"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+    )
+    centres = centres.where("low < high").select(
+        "bucket",
+        F.col("busiest.id").alias("centre"),
+        F.col("busiest.component").alias("centre_component"),
+    )
+    return seen.join(_stored(centres, "centres"), "bucket").where("id <> centre").drop("n_links")
 
 
 def near_duplicate_groups(
@@ -249,8 +299,7 @@ def near_duplicate_groups(
         F.min("doc_id").alias("first_id"), F.first("buckets").alias("buckets")
     )
     sets = _stored(sets, "distinct-sets")
-    links = _links(sets.where("first_id IS NOT NULL"), own, percent)
-    components = connected_components(links)
+    components = _components(sets.where("first_id IS NOT NULL"), own, percent)
     groups = sets.select("set_digest", "first_id").join(
         components.withColumnRenamed("node", "first_id"), "first_id", "left"
     )

@@ -57,6 +57,21 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert row["kept"] == (label[i] == i)
 
 
+def test_copies_that_only_resemble_their_original(spark):
+    rng = random.Random(4)
+    original = [f"w{rng.randrange(5000)}" for _ in range(300)]
+    texts = []
+    for n in range(3000):
+        copy = list(original)
+        for at in rng.sample(range(5, 295), 4):
+            copy[at] = f"c{n}x{at}"
+        texts.append(" ".join(copy))
+    texts.insert(1500, " ".join(original))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicate_groups(df, percent=85).collect()
+    assert len(found) == 3001 and {r["component_id"] for r in found} == {0}
+
+
 def test_rows_without_or_with_shared_ids(spark):
     rows = [(None, "same words here"), (4, "same words here"), (None, "other"), (4, "more"), (4, "more")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
