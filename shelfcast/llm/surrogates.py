@@ -8,6 +8,9 @@ replacements has to be kept. Digits stay digits, letters keep their script,
 case and kind (vowel or consonant), separators stay, payment card numbers keep a
 valid check digit, and names after a title get a first name of the same gender.
 
+A name is recognised by its title. Wherever the document mentions that name or
+one of its parts again, the matching part of the surrogate takes its place.
+
 The permutation can still land on something that stands in the same document,
 as another person's real number, or on the entity itself. A check per document
 finds that and steps on to the next free surrogate.
@@ -33,6 +36,8 @@ ALPHABETS = (
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ",
 )
+# Letters of scripts without capitals, as ranges; the first one is written without spaces.
+UNCASED = ("一-龥ぁ-ゖァ-ヺ", "가-힣", "א-ת", "ء-غف-ي", "क-ह", "ก-ฮ", "ა-ჰ")
 # First names by gender and script.
 FIRST_NAMES = {
     ("f", "latin"): ("Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"),
@@ -45,16 +50,33 @@ TITLES = {
     "m": ("Mr", "Herr", "Monsieur", "Señor", "господин"),
 }
 
-_WORD = r"[^\W\d_]"
+# Small words inside names; they stay as they are.
+PARTICLES = (
+    "van", "von", "vom", "der", "den", "de", "del", "della", "di", "da", "dos", "du", "la", "le",
+    "zu", "zur", "ten", "ter", "bin", "ibn", "al", "el",
+)
+
+# Words that start a sentence after an initial, as in "Mr B. He left".
+_NO_NAMES = "He|She|It|They|We|The|But|And|In|Er|Sie|Es|Der|Die|Das|Il|Elle|Le|La|Él|Ella|El|Он|Она"
+_CAPITAL = f"[{''.join(c for c in map(chr, range(0x41, 0x2000)) if c.isupper())}]"
+_LETTER = r"(?:[^\W\d_]|[\u0300-\u036f])"
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
+_INITIALS = rf"{_CAPITAL}\.(?:-?{_CAPITAL}\.)*"
+_REST = rf"(?:[-'’](?!s\b){_LETTER}+)*"
+_PARTICLE = rf"(?:(?:{'|'.join(PARTICLES)}) )*(?:[dDlL]['’]|[ae]l-)?"
+_NEXT = rf"(?!(?:{'|'.join(_GENDER)}|{_NO_NAMES})\b){_PARTICLE}(?:{_INITIALS}|{_CAPITAL}(?:{_LETTER}+|(?=['’]{_CAPITAL})){_REST})"
+_MARKED = rf"[{''.join(UNCASED[1:])}\u0591-\u05c7\u064b-\u065f\u0900-\u0903\u093a-\u094f\u0e30-\u0e4e]+"
+_NAME = (
+    rf"{_PARTICLE}(?:{_INITIALS}|{_CAPITAL}{_LETTER}*{_REST})(?: {_NEXT}){{0,4}}"
+    rf"|[{UNCASED[0]}]{{1,4}}(?:[ ·][{UNCASED[0]}]{{1,4}})?|{_MARKED}(?: {_MARKED})?"
+)
 _ENTITIES = re.compile(
     r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?<![\w.])(?P<ip>(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3})(?!\.?\w)"
     r"|(?<![\w+])(?P<card>\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7})(?!\w)"
     r"|(?P<phone>(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
     r"|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w))"
-    rf"|\b(?P<title>{'|'.join(_GENDER)})\.? (?P<name>(?:{_WORD}+ )?{_WORD}+)",
-
+    rf"|\b(?P<title>{'|'.join(_GENDER)})\.? (?P<name>{_NAME})",
 )
 _MAY_HOLD = re.compile(rb"@|\d[\d .()-]{5}|" + "|".join(_GENDER).encode()).search
 
@@ -63,7 +85,12 @@ class Surrogates:
 
     def __init__(self, key: bytes):
         self._key = hashlib.blake2b(key, digest_size=32).digest()
-        self._places = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
+        uncased = [
+            "".join(map(chr, range(ord(span[0]), ord(span[2]) + 1)))
+            for ranges in UNCASED
+            for span in re.findall(".-.", ranges)
+        ]
+        self._places = {c: (a, i) for a in (*ALPHABETS, *uncased) for i, c in enumerate(a)}
         self.replacement = lru_cache(1 << 14)(self._replacement)
 
     def _draw(self, domain: str, turn: int, value: int, size: int) -> int:
@@ -106,8 +133,14 @@ class Surrogates:
         if kind == "ip":
             return ".".join(map(str, self.permute(domain, list(map(int, value.split("."))), [256] * 4)))
         if kind == "name":
-            *first, last = value.split(" ")
-            return " ".join([self._first_name(n, gender, domain) for n in first] + [self.spelled(domain, last)])
+            pieces = _PIECES.split(value)
+            surname = max(k for k, c in enumerate(pieces) if c == " " or k == 0)
+            return "".join(
+                piece if k % 2 or piece in PARTICLES or not piece
+                else self._first_name(piece, gender, domain) if k < surname
+                else self.spelled(domain, piece)
+                for k, piece in enumerate(pieces)
+            )
         digits = [c for c in value if c.isdigit()]
         if kind == "card":
             new = digits[0] + self.spelled(domain, "".join(digits[1:-1]))
@@ -121,6 +154,8 @@ class Surrogates:
         return "".join(next(following) if c.isdigit() else c for c in value)
 
     def _first_name(self, name: str, gender: str, domain: str) -> str:
+        if name[-1] == "." or name[-1].lower() == name[-1].upper():
+            return self.spelled(domain, name)
         script = "cyrillic" if "а" <= name[-1].lower() <= "я" else "latin"
         names = FIRST_NAMES[gender, script]
         if name in names:
@@ -136,25 +171,48 @@ class Surrogates:
         found = [m for m in _ENTITIES.finditer(text)]
         taken = {m[_kind(m)] for m in found}
         chosen: dict[tuple[str, str], str] = {}
-        parts, kinds, end = [], [], 0
         for m in found:
             kind = _kind(m)
             value, gender = m[kind], _GENDER.get(m["title"] or "", "")
-            if kind == "name" and not all(w[0].isupper() for w in value.split(" ")):
-                value = value.split(" ")[0]
-                if not value[0].isupper():
-                    continue
             if (kind, value) not in chosen:
                 step = 0
                 while (new := self.replacement(kind, value, gender, step)) in taken and step < 20:
                     step += 1
                 taken.add(new)
                 chosen[kind, value] = new
-            start = m.start(kind)
-            parts += [text[end:start], chosen[kind, value]]
-            end = start + len(value)
-            kinds.append(kind)
-        return "".join(parts) + text[end:], kinds
+        spans = [(*m.span(_kind(m)), _kind(m), chosen[_kind(m), m[_kind(m)]]) for m in found]
+        names = {value: new for (kind, value), new in chosen.items() if kind == "name"}
+        if names:
+            spans = sorted(spans + _mentions(text, names, spans))
+        parts, end = [], 0
+        for start, stop, _, new in spans:
+            parts += [text[end:start], new]
+            end = stop
+        return "".join(parts) + text[end:], [kind for _, _, kind, _ in spans]
+
+
+_PIECES = re.compile("([ ·-])")
+_UNSPACED = re.compile(f"[{UNCASED[0]}]").match
+
+
+def _mentions(text: str, names: dict[str, str], spans: list[tuple]) -> list[tuple]:
+    """Where names or their parts stand between ``spans``, with their surrogates."""
+    known = dict(names)
+    for separator in (re.compile("[ ·]"), _PIECES):
+        for value, new in names.items():
+            for part, other in zip(separator.split(value), separator.split(new)):
+                if len(part) > 1 and part[-1] != "." and part not in PARTICLES:
+                    known.setdefault(part, other)
+    for part, new in list(known.items()):
+        if len(part) > 2:
+            known.setdefault(part.upper(), new.upper())
+    longest = sorted(known, key=len, reverse=True)
+    forms = (re.escape(p) if _UNSPACED(p) else rf"(?<!\w){re.escape(p)}(?!\w)" for p in longest)
+    search = re.compile("|".join(forms)).finditer
+    starts = [0] + [span[1] for span in spans]
+    ends = [span[0] for span in spans] + [len(text)]
+    return [(*m.span(), "name", known[m[0]]) for a, b in zip(starts, ends) for m in search(text, a, b)]
+
 
 def _kind(match: re.Match) -> str:
     return next(k for k in ("email", "ip", "card", "phone", "name") if match[k] is not None)

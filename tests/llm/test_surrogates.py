@@ -34,6 +34,26 @@ def test_surrogates_keep_form_and_identity():
     assert Surrogates(b"other").rewrite(text)[0] != new == made.rewrite(text)[0]
 
 
+def test_every_mention_of_a_name_is_replaced():
+    made = Surrogates(b"key")
+    cases = {
+        "Brown left. Mr Daniel Brown came. Brown's car; BROWN, Daniel": ("Brown", "BROWN", "Daniel"),
+        "Mrs Anna-Maria Schmidt and Mr J. R. Smith. Schmidt met J. R. Smith": (
+            "Anna", "Maria", "Schmidt", "J.", "R.", "Smith",
+        ),
+        "Mr Sean O'Brien's dog. O'Brien and Herr Jan van der Berg, Berg": ("Sean", "Brien", "Jan", "Berg"),
+        "Mr 山田太郎, 山田太郎. Mr משה כהן, כהן": ("山田", "太郎", "משה", "כהן"),
+    }
+    for text, secrets in cases.items():
+        new = made.rewrite(text)[0]
+        assert not [s for s in secrets if s in new], new
+    new, kinds = made.rewrite("Mr Daniel Brown and Mrs Clara Brown met. Brown said: Daniel is here.")
+    first, last = re.match(r"Mr (\w+) (\w+) and Mrs \w+ (?=\w)", new).groups()
+    assert new.endswith(f" {last} met. {last} said: {first} is here.")
+    assert kinds == ["name"] * 4
+    assert made.rewrite("Mr B. He left. He is gone.")[0].endswith(" He left. He is gone.")
+
+
 def test_texts_without_personal_data_stay(spark):
     texts = [None, "", "Mr and Mrs have no name here", "v1.2.3.4.5 and 2024-01-01, 12345", "é" * 9000]
     df = spark.createDataFrame([(t, "x") for t in texts], "text string, entities string")
