@@ -70,15 +70,23 @@ _NAME = (
     rf"{_PARTICLE}(?:{_INITIALS}|{_CAPITAL}{_LETTER}*{_REST})(?: {_NEXT}){{0,4}}"
     rf"|[{UNCASED[0]}]{{1,4}}(?:[ ·][{UNCASED[0]}]{{1,4}})?|{_MARKED}(?: {_MARKED})?"
 )
+# Phone numbers without a country code: three, three and four digits, or a leading zero.
+# Dates such as 01-02-2024 have too few digits after the first separator.
+_NATIONAL = (
+    r"(?:1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ ./-])\d{3}[ .-]\d{4}"
+    r"|(?:\(0\d{1,5}\) ?|0\d{2,5}(?: ?[/-] ?|[ .]))(?:\d{5,9}|\d{3,4}(?:[ .-]\d{2,5}){1,3})"
+    r"|(?:\(0\d{1,5}\) ?|0\d{1,5}(?: ?[/-] ?|[ .]))\d{2}(?:[ .-]\d{2,3}){2,4}"
+    r"|0\d \d{4} \d{4}"
+)
 _ENTITIES = re.compile(
     r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?<![\w.])(?P<ip>(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3})(?!\.?\w)"
-    r"|(?<![\w+])(?P<card>\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7})(?!\w)"
+    r"|(?<![\w+])(?P<card>\d{4}(?P<gap>[ -]?)(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{6}(?P=gap)\d{4,5}))(?!\w)"
     r"|(?P<phone>(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
-    r"|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w))"
+    rf"|(?<![\w+])(?<!\d[./-])(?:{_NATIONAL})(?!\w)(?![./-]\d))"
     rf"|\b(?P<title>{'|'.join(_GENDER)})\.? (?P<name>{_NAME})",
 )
-_MAY_HOLD = re.compile(rb"@|\d[\d .()-]{5}|" + "|".join(_GENDER).encode()).search
+_MAY_HOLD = re.compile(rb"@|\d[\d .()/-]{5}|" + "|".join(_GENDER).encode()).search
 
 class Surrogates:
     """Keyed replacements, for one Python worker."""
@@ -148,7 +156,9 @@ class Surrogates:
             offset = 0 if valid else int(digits[-1]) - _check_digit("".join(digits[:-1]))
             new += str((_check_digit(new) + offset) % 10)
         else:  # a phone keeps its country or area code
-            code = len(re.match(r"\+?\(?(\d+)", value)[1]) if value[0] in "+(" else 0
+            code = len(re.match(r"\+?\(?(\d+)", value)[1])
+            if code > 5 or value[0] == "+" and code > 3:  # written without separators
+                code = 1 if value[1] in "17" else 2
             new = "".join(digits[:code]) + self.spelled(domain, "".join(digits[code:]))
         following = iter(new)
         return "".join(next(following) if c.isdigit() else c for c in value)

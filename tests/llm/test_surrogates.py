@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from shelfcast.llm.surrogates import FIRST_NAMES, Surrogates, _check_digit, replace_personal_data
 
 
@@ -54,6 +56,25 @@ def test_every_mention_of_a_name_is_replaced():
     assert made.rewrite("Mr B. He left. He is gone.")[0].endswith(" He left. He is gone.")
 
 
+@pytest.mark.parametrize(
+    "kind, number",
+    [("phone", n) for n in (
+        "555-123-4567", "555.123.4567", "1-555-123-4567", "(555) 123-4567", "0171 2345678", "030/1234567",
+        "(030) 1234567", "020 7946 0958", "01 23 45 67 89", "0171 / 234 56 78", "02 9374 4000", "+15551234567",
+    )] + [("card", n) for n in ("3782 822463 10005", "3782-822463-10005", "378282246310005")],
+)
+def test_number_forms(spark, kind, number):
+    df = spark.createDataFrame([(f"Number: {number}.",)], "text string")
+    row = replace_personal_data(df, "key").first()
+    assert row["entities"] == [kind] and number not in row["text"]
+    assert re.sub(r"\d", "0", row["text"]) == re.sub(r"\d", "0", f"Number: {number}.")
+
+
+def test_dates_and_amounts_are_no_phone_numbers():
+    text = "01-02-2024, 05.06.2023, 01/02/2024, 2024-01-01 0900, 978-3-16-148410-0, 1 000 000, 0.123456, 10:30"
+    assert Surrogates(b"key").rewrite(text) == (text, [])
+
+
 def test_texts_without_personal_data_stay(spark):
     texts = [None, "", "Mr and Mrs have no name here", "v1.2.3.4.5 and 2024-01-01, 12345", "é" * 9000]
     df = spark.createDataFrame([(t, "x") for t in texts], "text string, entities string")
