@@ -6,7 +6,9 @@ no form, but their characters are spread more evenly than those of words. So
 every long unbroken string is a candidate, and a window slides over it. The
 Shannon entropy of the characters under the window follows from their counts,
 and one step changes only two of them. Each character class has its own
-threshold, as 16 different digits can't spread as far as 64. Candidates that
+threshold, as 16 different digits can't spread as far as 64. A key may be joined
+to a name, as in ``id=9F86``, so the parts between separators are scored by
+their own class, too. Candidates that
 match the allow-list (plain words, numbers, separators, public identifiers) are
 harmless and not scored.
 """
@@ -61,6 +63,7 @@ class EntropyScan:
         size = rule.window
         self._size = size
         self._candidates = re.compile(rf"[0-9A-Za-z+/_=-]{{{size},}}").finditer
+        self._parts = re.compile(rf"[0-9A-Za-z]{{{size},}}").finditer
         self._classes = [(re.compile(p).fullmatch, limit) for _, p, limit in rule.thresholds]
         self._allowed = re.compile("|".join(f"(?:{p})" for p in rule.allowed)).fullmatch
         self._weight = [0.0] + [n * math.log2(n) for n in range(1, size + 1)]
@@ -69,12 +72,21 @@ class EntropyScan:
         """Parts of candidates that windows above the threshold cover."""
         found = []
         for match in self._candidates(text):
-            candidate = match.group()
-            if not self._allowed(candidate):
-                limit = next((limit for fits, limit in self._classes if fits(candidate)), math.inf)
-                found += self._covered(candidate, match.start(), limit)
+            candidate, start = match.group(), match.start()
+            if self._allowed(candidate):
+                continue
+            spans = self._scored(candidate, start)
+            parts = [m for m in self._parts(candidate) if len(m[0]) < len(candidate)]
+            for part in parts:
+                if not self._allowed(part[0]):
+                    spans += self._scored(part[0], start + part.start())
+            found += _joined(spans) if parts else spans
         return found
 
+    def _scored(self, text: str, offset: int) -> list[tuple[int, int]]:
+        limit = next((limit for fits, limit in self._classes if fits(text)), math.inf)
+        return self._covered(text, offset, limit)
+
     def _covered(self, text: str, offset: int, limit: float) -> list[tuple[int, int]]:
         size, weight = self._size, self._weight
         # Entropy of a window: log2(size) - sum(n * log2(n)) / size over its counts n.
@@ -100,6 +112,17 @@ class EntropyScan:
         return found
 
 
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that overlap or touch made one."""
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if found and start <= found[-1][1]:
+            found[-1] = (found[-1][0], max(end, found[-1][1]))
+        else:
+            found.append((start, end))
+    return found
+
+
 def scan_text(raw: bytes, entropy: EntropyScan) -> list[tuple[int, int, int]]:
     """Secrets of one text as (start, kind number, end), in order, in code points.
 
