@@ -34,10 +34,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group, once."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    copies = groups.where(~F.col("kept")).select("doc_id").distinct()
-    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    return left.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    hashed = docs.withColumn("_text", F.xxhash64("text"))
+    groups = near_duplicates.near_duplicate_groups(hashed, keep=("_text",))
+    copies = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("_text").alias("_copy"))
+    # Rows without an id are found by their text.
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_copy"))
+    left = hashed.join(copies.distinct(), same, "left_anti")
+    return left.dropDuplicates(["doc_id", "_text"]).drop("_text")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -282,7 +282,7 @@ def _with_busiest_centres(members: DataFrame, tested: DataFrame, components: Dat
 
 
 def near_duplicate_groups(
-    documents: DataFrame, percent: int = SIMILARITY_PERCENT
+    documents: DataFrame, percent: int = SIMILARITY_PERCENT, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``documents``.
 
@@ -292,9 +292,10 @@ def near_duplicate_groups(
     with nothing. Rows that share an id count as one document, so their links
     are joined and they share their verdict. A row without an id can only be
     an exact copy: it is kept unless a document with an id has its words.
+    Columns of ``documents`` named in ``keep`` follow in the result.
     """
     own = documents.select("doc_id", "text")
-    marked = _stored(_signatures(own), "signatures")
+    marked = _stored(_signatures(documents.select("doc_id", "text", *keep)), "signatures")
     sets = marked.where("n_shingles > 0").groupBy("set_digest").agg(
         F.min("doc_id").alias("first_id"), F.first("buckets").alias("buckets")
     )
@@ -311,4 +312,5 @@ def near_duplicate_groups(
         "n_shingles",
         component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"),
+        *keep,
     )
