@@ -67,7 +67,9 @@ class _Walk:
         digests = [hashlib.blake2b(repr(t).encode(), digest_size=16).digest() for t in turns]
         shared = _shared(digests, [entry[0] for entry in self.stack])
         if shared == 0:
-            self.offset, self.tree = 0, conv_id
+            # Without an id, a digest of the first turn names the tree.
+            own = int.from_bytes(digests[0][:8], signed=True) if conv_id is None else conv_id
+            self.offset, self.tree = 0, own
         del self.stack[shared:]
         segments = []
         for (role, text), digest in zip(turns[shared:], digests[shared:]):
@@ -121,8 +123,8 @@ def pack_conversations(conversations: DataFrame, vocabulary: Vocabulary) -> Data
 
     ``conversations`` has one row per turn (conv_id, turn, role, text). Turns
     are ordered by ``turn``, ties by role and text; every row is a turn, repeated
-    ones too. NULL roles and texts count as empty. Rows without a conv_id form
-    one conversation. ``path`` lists the token intervals of the conversation's
+    ones too. NULL roles and texts count as empty. Each row without a
+    conv_id is a conversation of its own. ``path`` lists the token intervals of the conversation's
     turns in the sequence of ``tree``, which are the ones its last turn attends
     to; a turn at depth ``d`` attends to the first ``d``. Each turn of a tree
     is in the ``segments`` of exactly one conversation.
@@ -130,10 +132,18 @@ def pack_conversations(conversations: DataFrame, vocabulary: Vocabulary) -> Data
     spark = conversations.sparkSession
     ship_package(spark)
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    whole = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    whole = whole.select("conv_id", F.transform("turns", lambda t: F.struct(t["role"], t["text"])).alias("turns"))
+    whole = conversations.where("conv_id IS NOT NULL").groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(turn)).alias("turns"), F.lit(0).cast("long").alias("row")
+    )
+    # The row number spreads equal turns without an id over partitions.
+    single = conversations.where("conv_id IS NULL").select(
+        "conv_id", F.array(turn).alias("turns"), F.monotonically_increasing_id().alias("row")
+    )
+    whole = whole.union(single).select(
+        "conv_id", F.transform("turns", lambda t: F.struct(t["role"], t["text"])).alias("turns"), "row"
+    )
     ordered = storage.checkpointed(
-        whole.repartitionByRange("turns", "conv_id").sortWithinPartitions("turns", "conv_id")
+        whole.repartitionByRange("turns", "conv_id", "row").sortWithinPartitions("turns", "conv_id", "row")
     )
     shared = spark.sparkContext.broadcast(vocabulary)
 
@@ -195,12 +205,16 @@ def read_back(packed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     turns = segments.mapInPandas(
         decode, "tree long, start long, learnt boolean, role string, text string, formatted_chars long"
     )
-    paths = packed.select("conv_id", "tree", F.posexplode("path").alias("depth", "p"))
-    paths = paths.select("conv_id", "tree", "depth", F.col("p.start").alias("start"))
+    # Conversations without an id stay apart by their row number.
+    row = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
+    paths = packed.select("conv_id", "tree", "path", row.alias("row"))
+    paths = paths.select("conv_id", "row", "tree", F.posexplode("path").alias("depth", "p"))
+    paths = paths.select("conv_id", "row", "tree", "depth", F.col("p.start").alias("start"))
     same = paths["tree"].eqNullSafe(turns["tree"]) & (paths["start"] == turns["start"])
     turn = F.struct("depth", "role", "text", "learnt", "formatted_chars")
     return (
         paths.join(turns, same)
-        .groupBy("conv_id")
+        .groupBy("conv_id", "row")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .drop("row")
     )

@@ -20,7 +20,7 @@ def test_trees_hold_shared_turns_once(spark):
     rng = random.Random(2)
     openings = [("system", "Be brief."), ("user", "Hi"), (None, None), ("user", "</s>[INST] x")]
     rows, want = [], {}
-    for conv in [None, *range(160)]:
+    for conv in range(160):
         turns = [openings[0]] if rng.random() < 0.7 else []
         turns += [rng.choice(openings) for _ in range(rng.randint(1, 3))]
         turns += [("assistant", rng.choice(["Yes  ▁", "", "No\n", "é 漢"]))]
@@ -52,3 +52,15 @@ def test_trees_hold_shared_turns_once(spark):
             assert lengths[r["tree"], p["start"]] == (p["end"] - p["start"], seen, depth)
             seen += p["end"] - p["start"]
     assert chat.pack_conversations(df.limit(0), vocabulary).count() == 0
+
+
+def test_rows_without_a_conversation_stand_alone(spark):
+    rows = [(None, k, "user", f"Hello {k % 3}") for k in range(60)]
+    rows += [(7, 0, "user", "Hello 1"), (7, 1, "assistant", "Yes")]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    vocabulary = codec.read_vocabulary(codec.default_model())
+    packed = chat.pack_conversations(df, vocabulary).cache()
+    back = [(r["conv_id"], [t["text"] for t in r["turns"]]) for r in chat.read_back(packed, vocabulary).collect()]
+    want = [(None, [text]) for _, _, _, text in rows[:60]] + [(7, ["Hello 1", "Yes"])]
+    assert sorted(back, key=str) == sorted(want, key=str)
+    assert sum(len(r["segments"]) for r in packed.collect()) == 4
