@@ -164,10 +164,18 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_ids(documents: DataFrame, model_file: str | None = None) -> DataFrame:
-    """(doc_id, n_tokens, ids) of every document."""
+    """(doc_id, n_tokens, ids, decoded_sha256) of every document.
+
+    The digest is that of the text that the ids decode to.
+    """
     vocabulary = codec.read_vocabulary(model_file or codec.default_model())
     ids = codec.encode(documents.select("doc_id", "text"), vocabulary, drop=("text",))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    return codec.decode(ids, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        F.sha2(F.col("text"), 256).alias("decoded_sha256"),
+    )
 
 
 def conversation_digests(conversations: DataFrame, model_file: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline, on texts made up for the test."""
 
+import hashlib
+
 import corpus_pipeline
 
 
@@ -9,3 +11,12 @@ def test_copies_without_an_id_are_removed(spark):
     left = corpus_pipeline.keep_one_of_near_duplicates(spark, df, "")
     assert left.columns == df.columns
     assert sorted(map(tuple, left.collect()), key=str) == [(4, "same words here"), (5, "more"), (None, "other")]
+
+
+def test_encoded_documents_have_a_digest_of_the_decoded_text(spark):
+    texts = ["Plain words", "é 漢  ▁ \n", ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in corpus_pipeline.encode_documents(spark, df, "").collect():
+        text = texts[row["doc_id"]].replace("▁", " ")  # the model writes spaces that way
+        assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+        assert row["n_tokens"] == len(row["ids"])
