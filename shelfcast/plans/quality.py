@@ -17,6 +17,7 @@ from shelfcast.plans.oracle_sql import (
     TOP_PRODUCTS,
 )
 from shelfcast.sources import storage
+from shelfcast.sources.schemas import DAILY_COLUMNS
 
 
 def _quarantine(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame) -> DataFrame:
@@ -76,30 +77,36 @@ def check_unique_combination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_values(demand, ["stock_code", "invoice_date"])
 
 
-def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The thirteen checks of the raw, staged, dimension and fact tables.
+def checked_marts(spark: SparkSession, raw: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """Build both marts from normalised lines, each table checked before the next reads it.
 
-    The tables are checked in the order in which they are built, each before
-    the next one reads it. The rows of every check are stored, and the first
-    table with a failure stops the job with an error.
+    Returns the report of the thirteen checks and the stored daily fact. The
+    marts are written as new versions under ``base``, and so are the report's
+    rows. The first table with a failure stops the run with an error.
     """
-    checks = quality.PIPELINE_CHECKS
-    base = storage.job_location(spark, tables_dir, "quality_report")
 
     def checked(name: str, table: DataFrame) -> DataFrame:
-        own = [c for c in checks if c.table == name]
-        report = storage.store(spark, quality.run_checks({name: table}, own), f"{base}/{name}")
+        own = [c for c in quality.PIPELINE_CHECKS if c.table == name]
+        report = storage.store(spark, quality.run_checks({name: table}, own), f"{base}/checks/{name}")
         return quality.enforce(report)
 
-    raw = inputs.raw_lines(spark, tables_dir)
     staged = clean_op(raw)
     reports = [checked("raw_transactions", raw), checked("stg_transactions", staged)]
     totals = storage.checkpointed(marts.description_totals(staged))
+    dimension = storage.store(spark, marts.dimension_from_counts(totals), f"{base}/dim_product")
+    reports.append(checked("dim_product", dimension))
     top = marts.top_from_description_totals(totals)
-    fact = marts.daily_sales(marts.restrict_to_products(staged, top))
-    reports.append(checked("dim_product", marts.dimension_from_counts(totals)))
-    reports.append(checked("fct_daily_sales", storage.store(spark, fact, f"{base}/fact")))
-    return reduce(DataFrame.unionByName, reports)
+    fact = marts.daily_sales(marts.restrict_to_products(staged, top)).select(*DAILY_COLUMNS)
+    fact = storage.store(spark, fact, f"{base}/fct_daily_sales")
+    reports.append(checked("fct_daily_sales", fact))
+    return reduce(DataFrame.unionByName, reports), fact
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirteen checks of the raw, staged, dimension and fact tables."""
+    base = storage.job_location(spark, tables_dir, "quality_report")
+    report, _ = checked_marts(spark, inputs.raw_lines(spark, tables_dir), base)
+    return report
 
 
 def history_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,3 +53,22 @@ def test_floor_keeps_null(spark):
 
     df = spark.createDataFrame([(-1.5,), (2.0,), (None,)], "x double")
     assert [r[0] for r in df.select(floor_at_zero("x")).collect()] == [0.0, 2.0, None]
+
+
+def test_model_ignores_the_holdout(spark):
+    daily = _seasonal_daily(spark)
+    changed = ("63500", START + timedelta(days=190))
+    is_changed = (F.col("stock_code") == changed[0]) & (F.col("invoice_date") == F.lit(changed[1]))
+    other = daily.withColumn("units_sold", F.when(is_changed, F.lit(999)).otherwise(F.col("units_sold")))
+
+    def predictions(rows):
+        split = evaluation.time_holdout_split(features.feature_frame(rows).coalesce(1).cache())
+        model = forecasting.fit_forecaster(split.where(~F.col("is_test")), PARAMS)
+        scored = forecasting.score(model, split.where("is_test")).collect()
+        return {(r["stock_code"], r["invoice_date"]): r["prediction"] for r in scored}
+
+    before, after = predictions(daily), predictions(other)
+    # Only later rows of the changed series may see the new value, as a lag.
+    fixed = [k for k in before if k[0] != changed[0] or k[1] <= changed[1]]
+    assert len(fixed) > 200 and all(before[k] == after[k] for k in fixed)
+    assert any(before[k] != after[k] for k in before)

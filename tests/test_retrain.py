@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import threading
 from datetime import datetime, timedelta
 
 import pytest
@@ -87,3 +88,19 @@ def test_each_week_is_a_run_of_its_own(spark, tmp_path):
     assert retrain.open_run(spark, base) == week  # stopped halfway: resumed
     assert retrain.run_weekly_retrain(spark, export, no_champions, week, "m", SHORT).count() == 1
     assert retrain.open_run(spark, base) not in (failed, week)
+
+
+def test_tasks_run_side_by_side_and_the_first_error_is_raised(spark):
+    both = threading.Barrier(2, timeout=60)  # passes only if two tasks run at once
+
+    def count(n: int) -> int:
+        both.wait()
+        return spark.range(n).count()
+
+    assert retrain.side_by_side(spark, {1: lambda: count(3), 2: lambda: count(5)}, 2) == {1: 3, 2: 5}
+
+    def fail(text: str):
+        raise ValueError(text)
+
+    with pytest.raises(ValueError, match="early"):
+        retrain.side_by_side(spark, {1: lambda: fail("early"), 2: lambda: fail("late")}, 1)
