@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from shelfcast.llm import (
     chat_formatting,
     decontamination,
+    filter_audit,
+    lexical_search,
     line_dedup,
     near_duplicates,
     quality_classifier,
     quality_rules,
     resharding,
     secret_scan,
+    similarity_join,
     surrogates,
 )
 from shelfcast.llm import sentencepiece_codec as codec
@@ -117,6 +120,28 @@ def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
     return near_duplicates.near_duplicate_groups(documents, percent=85)
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by 90% common three-word shingles."""
+    documents = read(spark, tables_dir, "documents")
+    return similarity_join.similar_groups(documents, percent=90)
+
+
+def best_documents_of_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language, in every order of them."""
+    location = storage.fresh_location(spark, "filter-audit")
+    path = f"{tables_dir.rstrip('/')}/documents.parquet"
+    audited = filter_audit.audit_filters(spark, path, read(spark, tables_dir, "labels"), location)
+    return audited.select(
+        "part", "filter_order", F.col("step").cast("int"), "kept", "removed", "redundant",
+        "unique_fails", "good_lost", "toxic_lost", "shapley",
+    )
+
+
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the passages that earlier documents have."""
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
