@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import marts
 from shelfcast.operators.cleaning import clean_transactions as clean_op
-from shelfcast.operators.upsert import upsert_daily_fact
 from shelfcast.plans import inputs
 from shelfcast.plans.oracle_sql import (
     NORMALISED_LEGACY,
@@ -15,11 +14,13 @@ from shelfcast.plans.oracle_sql import (
     TOP_PRODUCTS,
     staged_from,
 )
-from shelfcast.sources import storage
+from shelfcast.sources import merged_table, storage
 from shelfcast.sources.invoices import union_extracts as union_op
 from shelfcast.sources.schemas import DAILY_COLUMNS, RAW_COLUMNS
+from shelfcast.sources.tables import read_table
 
 STAGED_VIEW = "stg_transactions"
+DAILY_KEY = ["stock_code", "invoice_date"]
 
 
 def description_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,21 +142,19 @@ def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the older extract's daily aggregates into the all-products fact.
 
-    The stored fact is partitioned by day. Only days present in the batch
-    are rewritten: their new content is the batch rows plus the stored rows
-    of those days whose product the batch does not carry. The merged days
-    are staged first, then swapped in with a dynamic partition overwrite,
-    so the fact is never read and overwritten by one job. Rerunning with
-    the same batch rewrites the same days with the same rows.
+    Rows are replaced by product and day, never added up. Only rows that the
+    batch changes are written; the rest of the stored fact stays as it is, and
+    merging the same batch again writes nothing. When the files of the export
+    have changed, the fact is first built anew from them.
     """
-    base = storage.job_location(spark, tables_dir, "marts", "fct_daily_sales_all_by_day")
-    target = storage.latest_version(spark, base)
-    if target is None:
+    location = storage.job_location(spark, tables_dir, "marts", "fct_daily_sales_merged")
+    source = storage.file_mark(spark, read_table(spark, tables_dir, "invoice_lines"))
+    if merged_table.source_of(spark, location) != source:
         fact = marts.daily_sales(inputs.staged_lines(spark, tables_dir))
-        target = storage.write_version(fact.select(*DAILY_COLUMNS), base, ["invoice_date"])
+        merged_table.replace(fact.select(*DAILY_COLUMNS), location, source)
     batch = marts.daily_sales(clean_op(inputs.legacy_lines(spark, tables_dir)))
-    upsert_daily_fact(spark, batch, target)
-    return spark.read.parquet(target).select(*DAILY_COLUMNS)
+    merged_table.merge(batch, location, DAILY_KEY)
+    return merged_table.read(spark, location, DAILY_KEY)
 
 
 DESCRIPTION_COUNTS_SQL = "with" + STAGED_LINES + """

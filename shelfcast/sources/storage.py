@@ -134,6 +134,16 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return None
 
 
+def file_mark(spark: SparkSession, df: DataFrame) -> str:
+    """A digest of the names, sizes and times of the files that ``df`` reads."""
+    digest = hashlib.sha1()
+    for name in sorted(df.inputFiles()):
+        fs, hpath = hadoop_path(spark, name)
+        status = fs.getFileStatus(hpath)
+        digest.update(f"{name} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     workspace(df.sparkSession)
