@@ -8,23 +8,25 @@ may hold a large share of all runs, so no task may hold a whole key:
    (model_key, trained_at, run_id) and sorted, and the layout is
    checkpointed. Each partition is a contiguous, size-bounded slice of the
    global order, so a busy key spans several partitions (*segments*).
-2. Only the first and the last key of a partition can continue in another
-   partition. For those, the segment is summarised as a function of the
-   champion it starts with: since a smaller MAE passes the gate whenever a
-   larger one does, the first promotion in a segment is always at a new
-   running minimum of the segment's MAEs, so the summary lists those
-   minima, each with the champion the segment ends with when the chain of
-   promotions starts there. One pass from the right computes every
-   chain's end (see ``_chain_ends``), so a summary costs O(n log n); its
-   size is the number of running minima, small unless the MAEs of a
-   segment improve at almost every run.
-3. A key's summaries are folded in segment order, giving the champion each
+2. A run can only be promoted if its MAE is below that of every earlier run
+   of its key and of the starting champion. A running minimum finds those
+   *contenders*: within a segment by a window, across segments from one
+   minimum per key and segment. Most runs are none and are never folded.
+3. The contenders are laid out in segments of their own. Only the first and
+   the last key of a partition can continue in another partition. For those,
+   the segment is summarised as a function of the champion it starts with: the
+   champion it ends with for each contender that could be promoted first. One
+   pass from the right computes every chain's end (see ``_chain_ends``), so a
+   summary costs O(n log n).
+4. A key's summaries are folded in segment order, giving the champion each
    later segment starts with. There is at most one such start per
    partition, so the starts are broadcast, a size bounded by the partition
-   count and independent of the data.
-4. Every partition is replayed from its starts in one pass.
+   count and independent of the data. Every partition is then replayed in one
+   pass.
+5. Champions only get better, so the champion that any run met is the least
+   MAE promoted before it: the same running minimum again.
 
-Python runs only in the per-partition folds (``mapInPandas``), over rows
+Python runs only in the folds over contenders (``mapInPandas``), over rows
 already laid out by Spark; no step shuffles a key into one task.
 """
 
@@ -34,7 +36,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.promotion import MIN_IMPROVEMENT_PCT
@@ -267,26 +269,42 @@ def segment_runs(runs: DataFrame, champions: DataFrame) -> DataFrame:
         F.col("trained_at").alias("start_trained_at"),
         F.col("model_path").alias("start_path"),
     )
-    laid_out = (
-        runs.select("model_key", "run_id", "mae", "trained_at", "model_path")
-        .join(start, "model_key", "left")
-        .repartitionByRange("model_key", *ORDER)
-        .sortWithinPartitions("model_key", *ORDER)
-        .withColumn("segment", F.spark_partition_id())
-    )
-    return storage.checkpointed(laid_out)
+    slim = runs.select("model_key", "run_id", "mae", "trained_at", "model_path")
+    return _laid_out(slim.join(start, "model_key", "left"))
 
 
-def replay_promotions(runs: DataFrame, champions: DataFrame,
-                      threshold: float = MIN_IMPROVEMENT_PCT) -> DataFrame:
-    """Per-run decisions of a time-ordered replay, plus each segment's end state.
+def with_lowest_before(segmented: DataFrame, mae: Column) -> DataFrame:
+    """Add ``lowest``: the least ``mae`` of the key's earlier runs and its starting champion.
 
-    Columns: run_id, model_key, promoted, champion_mae (the champion compared
-    against, NULL if none), and on the last run of each segment the champion
-    it ends with (end_*).
+    NULL where there is neither. A segment's window holds a size-bounded slice
+    of a key; what came before it is one minimum per earlier segment.
     """
-    ship_package(runs.sparkSession)
-    segmented = segment_runs(runs, champions)
+    least = segmented.groupBy("model_key", "segment").agg(F.min(mae).alias("least"))
+    earlier = Window.partitionBy("model_key").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    before = least.select("model_key", "segment", F.min("least").over(earlier).alias("before"))
+    within = Window.partitionBy("model_key", "segment").orderBy(*ORDER).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    joined = segmented.join(before, ["model_key", "segment"])
+    lowest = F.least(F.min(mae).over(within), "before", "start_mae")  # skips NULLs
+    return joined.withColumn("lowest", lowest).drop("before")
+
+
+def contenders(segmented: DataFrame) -> DataFrame:
+    """The runs that beat every earlier run of their key: no other can be promoted."""
+    lowest = with_lowest_before(segmented, F.col("mae"))
+    return lowest.where("lowest IS NULL OR mae < lowest").drop("lowest", "segment")
+
+
+def _laid_out(runs: DataFrame) -> DataFrame:
+    """Sorted segments: contiguous slices of the order by key and time."""
+    ordered = runs.repartitionByRange("model_key", *ORDER).sortWithinPartitions("model_key", *ORDER)
+    return storage.checkpointed(ordered.withColumn("segment", F.spark_partition_id()))
+
+
+def _fold_contenders(segmented: DataFrame, threshold: float) -> DataFrame:
+    ship_package(segmented.sparkSession)
+    segmented = _laid_out(contenders(segmented))
     summaries = segmented.mapInPandas(_summaries(threshold), _SUMMARY_SCHEMA)
     starts = summaries.groupBy("model_key").applyInPandas(_stitch(threshold), _START_SCHEMA)
     # At most one later-segment start per partition: bounded by the layout.
@@ -295,8 +313,32 @@ def replay_promotions(runs: DataFrame, champions: DataFrame,
     return ordered.mapInPandas(_replayer(threshold), _DECISION_SCHEMA)
 
 
+def replay_contenders(runs: DataFrame, champions: DataFrame,
+                      threshold: float = MIN_IMPROVEMENT_PCT) -> DataFrame:
+    """Decisions on the runs that could be promoted, in a time-ordered replay.
+
+    Columns: run_id, model_key, promoted, champion_mae (the champion compared
+    against, NULL if none), and on the last contender of each segment the
+    champion it ends with (end_*).
+    """
+    return _fold_contenders(segment_runs(runs, champions), threshold)
+
+
+def replay_promotions(runs: DataFrame, champions: DataFrame,
+                      threshold: float = MIN_IMPROVEMENT_PCT) -> DataFrame:
+    """(run_id, model_key, promoted, champion_mae) of every run in a time-ordered replay."""
+    segmented = segment_runs(runs, champions)
+    folded = _fold_contenders(segmented, threshold).where("promoted").select("run_id", "promoted")
+    judged = storage.checkpointed(segmented.join(folded, "run_id", "left"))
+    met = with_lowest_before(judged, F.when(F.col("promoted"), F.col("mae")))
+    return met.select(
+        "run_id", "model_key", F.coalesce("promoted", F.lit(False)).alias("promoted"),
+        F.col("lowest").alias("champion_mae"),
+    )
+
+
 def final_champions(replayed: DataFrame, champions: DataFrame) -> DataFrame:
-    """Champion of every key after the replay, with the promoting run id.
+    """Champion of every key after ``replay_contenders``, with the promoting run id.
 
     Keys whose starting champion stands, or that had no runs, keep it with
     a NULL ``champion_run_id``.

@@ -68,10 +68,7 @@ def promotion_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def promotion_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run gated in time order against the champion of its moment."""
-    replayed = replay.replay_promotions(
-        _runs(spark, tables_dir), inputs.champion_metrics(spark, tables_dir)
-    )
-    return replayed.select("run_id", "model_key", "promoted", "champion_mae")
+    return replay.replay_promotions(_runs(spark, tables_dir), inputs.champion_metrics(spark, tables_dir))
 
 
 def replay_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +79,7 @@ def replay_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
     that promoted it (NULL when the starting champion stands).
     """
     champions = inputs.champion_metrics(spark, tables_dir)
-    replayed = replay.replay_promotions(_runs(spark, tables_dir), champions)
+    replayed = replay.replay_contenders(_runs(spark, tables_dir), champions)
     return replay.final_champions(replayed, champions)
 
 

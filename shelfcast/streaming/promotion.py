@@ -90,7 +90,7 @@ def advance(previous: DataFrame, new_runs: DataFrame, all_runs: DataFrame,
         start = start.unionByName(
             champions.join(late_keys, "model_key", "left_semi").select(*start_cols))
 
-    finals = replay.final_champions(replay.replay_promotions(runs, start), start)
+    finals = replay.final_champions(replay.replay_contenders(runs, start), start)
     prev_ids = previous.select("model_key", F.col("champion_run_id").alias("_prev_run_id"))
     marker = F.when(F.col("done.trained_at").isNull(), F.col("last_new")).otherwise(
         F.greatest("done", "last_new"))

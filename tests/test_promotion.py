@@ -109,16 +109,26 @@ def test_replay_matches_a_sequential_fold_with_a_hot_key(spark):
     try:
         runs_df = spark.createDataFrame(runs + runs[:7], CHALLENGER_REPORT_SCHEMA)
         champs_df = spark.createDataFrame(champions, CHAMPION_SCHEMA)
-        replayed = replay.replay_promotions(promotion.distinct_runs(runs_df), champs_df)
-        segments = replayed.where("model_key = 'hot'").select("segment").distinct().count()
-        assert segments > 3
+        distinct = promotion.distinct_runs(runs_df)
+        hot = replay.segment_runs(distinct, champs_df).where("model_key = 'hot'")
+        assert hot.select("segment").distinct().count() > 3
+        replayed = replay.replay_promotions(distinct, champs_df)
         got = {r["run_id"]: (r["promoted"], r["champion_mae"]) for r in replayed.collect()}
+        folded = replay.replay_contenders(distinct, champs_df)
+        contenders = {r["run_id"] for r in folded.collect()}
         finals = {r["model_key"]: (r["mae"], r["model_path"], r["champion_run_id"])
-                  for r in replay.final_champions(replayed, champs_df).collect()}
+                  for r in replay.final_champions(folded, champs_df).collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert got == want_decisions
+    # Only runs better than all before them are folded one by one.
+    best, minima = {c[0]: c[1] for c in champions}, set()
+    for r in sorted(runs, key=lambda r: (r[9], r[0])):
+        if r[2] < best.get(r[1], float("inf")):
+            best[r[1]] = r[2]
+            minima.add(r[0])
+    assert contenders == minima and len(minima) < len(runs) / 2
     assert finals == {k: (v[0], v[1], v[2]) for k, v in want_finals.items()}
 
 

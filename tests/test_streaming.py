@@ -11,7 +11,7 @@ import pytest
 from shelfcast.operators.cleaning import clean_transactions, rejection_counts
 from shelfcast.operators.marts import daily_sales
 from shelfcast.operators.promotion import distinct_runs
-from shelfcast.operators.replay import final_champions, replay_promotions
+from shelfcast.operators.replay import final_champions, replay_contenders
 from shelfcast.sources.invoices import normalise_transactions
 from shelfcast.sources.tables import read_table
 from shelfcast.streaming import daily_sales as daily_stream
@@ -93,7 +93,7 @@ def test_promotion_stream_equals_replay(spark, tables_dir, tmp_path):
     _deliver(files[1:], inbox)
     state = maintain_champions(spark, inbox, champions, location)
     runs = distinct_runs(read_table(spark, tables_dir, "challenger_reports"))
-    want = final_champions(replay_promotions(runs, champions), champions)
+    want = final_champions(replay_contenders(runs, champions), champions)
     assert _rows(state) == _rows(want.select(*state.columns))
 
 
@@ -113,7 +113,7 @@ def test_promotion_stream_in_order_and_late(spark, tables_dir, tmp_path):
     src = f"{tables_dir}/challenger_reports.parquet"
     champions = read_table(spark, tables_dir, "champion_metrics")
     runs = distinct_runs(read_table(spark, tables_dir, "challenger_reports"))
-    want = _rows(final_champions(replay_promotions(runs, champions), champions))
+    want = _rows(final_champions(replay_contenders(runs, champions), champions))
     for descending in (False, True):
         location = str(tmp_path / f"state-{descending}")
         state = None
