@@ -15,17 +15,18 @@ arrives: then its earlier count is retracted and it is counted as a copy. The
 stream can be stopped, resumed, and continued when files are added.
 
 Copies within a task are settled there. A text that a third of all documents
-share sends one row per task to its state.
+share sends one row per task to its state. Texts are kept in shelves, by a hash,
+and a shelf is updated as a whole: one call for each text would take far longer
+than the update itself.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -43,9 +44,12 @@ FILTERS = "ABCDE"
 COPY = "E"
 _CLASS = ["part", "failed", "good", "toxic"]
 _CLASS_SCHEMA = "part string, failed string, good boolean, toxic boolean, n long"
-_ROW_SCHEMA = "text_key binary, doc_id long, " + _CLASS_SCHEMA
-# Key of the rows that only carry counts and are no text.
-_COUNTED = b""
+_ROW = ["shelf", "text_key", "doc_id", *_CLASS, "n"]
+_ROW_SCHEMA = "shelf int, text_key binary, doc_id long, " + _CLASS_SCHEMA
+# Shelf of the rows that only carry counts and are no text.
+_COUNTED = -1
+# A shelf is read into memory when it changes: some 100,000 texts are a good size.
+SHELVES = 1 << 12
 
 
 def failed_filters(text: Column) -> Column:
@@ -87,39 +91,36 @@ def _settle_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows.loc[is_copy, "failed"] += COPY
     first = rows[rows["doc_id"].notna() & ~is_copy]
     counted = rows.groupby(_CLASS, as_index=False).size().rename(columns={"size": "n"})
-    yield counted.assign(text_key=_COUNTED, doc_id=None)[["text_key", "doc_id", *_CLASS, "n"]]
-    yield first.assign(n=1)[["text_key", "doc_id", *_CLASS, "n"]]
+    yield counted.assign(shelf=_COUNTED, text_key=None, doc_id=None)[_ROW]
+    yield first.assign(n=1)[_ROW]
 
 
 def _correct_counts(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the least id of a text; documents that it turns into copies are counted anew."""
-    if bytes(key[0]) == _COUNTED:
+    """Keep the least id of each text; documents that it turns into copies are counted anew."""
+    if key[0] == _COUNTED:
         for pdf in frames:
             yield pdf[[*_CLASS, "n"]]
         return
-    holders: list[tuple] = []  # (id, part, failed, good, toxic)
-    before = None
-    if state.exists:
-        before, held = state.get
-        holders = [(before, *h) for h in json.loads(held)]
-    for pdf in frames:
-        holders += zip(*(pdf[c].tolist() for c in ["doc_id", *_CLASS]))
-    least = min(h[0] for h in holders)
-    state.update((int(least), json.dumps([h[1:] for h in holders if h[0] == least])))
-    moved: Counter = Counter()
-    for doc_id, part, failed, good, toxic in holders:
-        if doc_id > least:
-            moved[part, failed, good, toxic] -= 1
-            moved[part, failed + COPY, good, toxic] += 1
-    if moved:
-        yield pd.DataFrame([(*k, n) for k, n in moved.items()], columns=[*_CLASS, "n"])
+    held = [pa.ipc.open_stream(state.get[0]).read_pandas()] if state.exists else []
+    rows = pd.concat([*held, *(pdf[_ROW[1:]] for pdf in frames)], ignore_index=True)
+    is_copy = rows["doc_id"] > rows.groupby("text_key")["doc_id"].transform("min")
+    first = pa.RecordBatch.from_pandas(rows[~is_copy], preserve_index=False)
+    stored = pa.BufferOutputStream()
+    with pa.ipc.new_stream(stored, first.schema) as writer:
+        writer.write_batch(first)
+    state.update((stored.getvalue().to_pybytes(),))
+    if is_copy.any():
+        copies = rows.loc[is_copy, [*_CLASS, "n"]]
+        yield copies.assign(n=-copies["n"])
+        yield copies.assign(failed=copies["failed"] + COPY)
 
 
 def count_failures(spark: SparkSession, documents_path: str, labels: DataFrame, location: str,
-                   max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+                   max_files: int = MAX_FILES_PER_TRIGGER, shelves: int = SHELVES) -> DataFrame:
     """(part, failed, good, toxic, n): documents by language, failed filters and labels.
 
     Streams all files of ``documents_path`` that ``location`` has not seen yet.
+    A ``location`` keeps the number of ``shelves`` it was begun with.
     """
     ship_package(spark)
     marks = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
@@ -134,6 +135,7 @@ def count_failures(spark: SparkSession, documents_path: str, labels: DataFrame,
         failed_filters(text).alias("failed"),
     )
     labelled = judged.join(marks, "doc_id", "left").select(
+        F.pmod(F.xxhash64("text_key"), F.lit(shelves)).cast("int").alias("shelf"),
         "text_key",
         F.col("doc_id").cast("long"),
         "part",
@@ -143,9 +145,9 @@ def count_failures(spark: SparkSession, documents_path: str, labels: DataFrame,
     )
     changes = (
         labelled.mapInPandas(_settle_copies, _ROW_SCHEMA)
-        .groupBy("text_key")
+        .groupBy("shelf")
         .applyInPandasWithState(
-            _correct_counts, _CLASS_SCHEMA, "least long, held string", "append", GroupStateTimeout.NoTimeout
+            _correct_counts, _CLASS_SCHEMA, "texts binary", "append", GroupStateTimeout.NoTimeout
         )
     )
     counters = f"{location}/counters"
@@ -198,14 +200,15 @@ def every_order(counts: DataFrame, filters: str = FILTERS) -> DataFrame:
 
 
 def audit_filters(spark: SparkSession, documents_path: str, labels: DataFrame, location: str,
-                  max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+                  max_files: int = MAX_FILES_PER_TRIGGER, shelves: int = SHELVES) -> DataFrame:
     """The audit of all documents of a table of Parquet files, by language.
 
     One row for each part, order and step: documents ``kept`` after the step,
     ``removed`` by it, ``redundant`` (failing its filter but gone before),
     failing it alone (``unique_fails``), removed although labelled good or toxic
     (``good_lost``, ``toxic_lost``), and ``shapley``, its removals summed over
-    all orders. Call again with the same ``location`` to add new files.
+    all orders. Call again with the same ``location`` to add new files; give a
+    corpus of billions of documents more ``shelves``.
 
     A NULL text is an empty one, and a NULL language the part ``''``. Rows that
     share an id are no copies of each other, but both are copies of a smaller id
@@ -213,4 +216,4 @@ def audit_filters(spark: SparkSession, documents_path: str, labels: DataFrame, l
     document with several labels counts as good or toxic if one says so. An
     empty table has no parts and gives no rows.
     """
-    return every_order(count_failures(spark, documents_path, labels, location, max_files))
+    return every_order(count_failures(spark, documents_path, labels, location, max_files, shelves))

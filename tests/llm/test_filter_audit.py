@@ -81,7 +81,7 @@ def test_audit_equals_running_every_order(spark, tmp_path):
         rows = spark.createDataFrame([(*d, "x") for d in part], schema)
         # Larger ids first, so that later files retract what earlier ones counted.
         rows.orderBy(F.desc("doc_id")).coalesce(1).write.mode("append").parquet(table)
-        found = results(audit_filters(spark, table, marks, location, max_files=1))
+        found = results(audit_filters(spark, table, marks, location, max_files=1, shelves=7))
     assert found == plain_audit(documents, labels)
     assert len(found) == 3 * 600
 
