@@ -54,6 +54,7 @@ PAIRED_MEMBERS = 64
 # broadcast. Shingles that share a cell look more frequent than they are, which
 # makes buckets larger but loses nothing: any order of the shingles is right.
 _CELL_BITS, _BLOCK_BITS = 22, 16
+_ID_CELLS = 1 << 27  # bits of the table that marks documents to compare
 _LEVEL_SHIFT = 55  # a shingle's frequency level stands above 55 bits of its hash
 _STEPS = 8  # frequency levels for each doubling
 _U = np.uint64
@@ -171,12 +172,41 @@ def _prefixes(documents: DataFrame, levels, percent: int) -> DataFrame:
     return annotate(documents, "text", make, fields, drop=("text",))
 
 
-def _full_sets(documents: DataFrame, levels) -> DataFrame:
-    def make():
-        hasher = NgramHasher()
-        return lambda texts: [_long_lists([ranked(hasher.hashes(t), levels.value) for t in utf8(texts)])]
+def _marked_cells(ids: DataFrame) -> np.ndarray:
+    """Bytes of a bitmap of fixed size in which the cell of every ``id`` is set."""
+    cell = _cell(F.col("id")) + 1  # bitmap positions count from one
+    marked = ids.groupBy(F.bitmap_bucket_number(cell).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")
+    )
+    bitmap = np.zeros((_ID_CELLS >> 15, 1 << 12), np.uint8)
+    for block, bits in marked.collect():  # the whole bitmap, 16 MB whatever the corpus
+        bitmap[block - 1] = np.frombuffer(bits, np.uint8)
+    return bitmap.reshape(-1)
+
+
+def _cell(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(_ID_CELLS))
+
+
+def _full_sets(documents: DataFrame, ids: DataFrame, levels) -> DataFrame:
+    """(id, shingles) of the documents in ``ids``, and of a few others.
+
+    Texts are picked where they lie, by a bitmap, instead of being shuffled to
+    meet their ids.
+    """
+    marked = documents.sparkSession.sparkContext.broadcast(_marked_cells(ids))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, bits = NgramHasher(), marked.value
+        for batch in batches:
+            cells = batch.column("cell").to_numpy()
+            wanted = batch.filter(pa.array((bits[cells >> 3] >> (cells & 7) & 1).astype(bool)))
+            for part in slices(wanted):
+                sets = [ranked(hasher.hashes(t), levels.value) for t in utf8(part.column("text"))]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), _long_lists(sets)], ["id", "shingles"])
 
-    return annotate(documents, "text", make, [StructField("shingles", ArrayType(LongType()))], drop=("text",))
+    rows = documents.where("doc_id IS NOT NULL").select("doc_id", "text", _cell(F.col("doc_id")).alias("cell"))
+    return rows.mapInArrow(run, "id long, shingles array<long>")
 
 
 def too_different(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -297,11 +327,11 @@ def _sorted_out(members: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min(F.struct(-F.col("commonness"), F.xxhash64("id"), "id"))["id"].alias("centre"),
     )
     buckets = _stored(buckets.where("size > 1 AND open"), "buckets")
-    small = buckets.where(F.col("size") <= PAIRED_MEMBERS).select("bucket")
-    large = buckets.where(F.col("size") > PAIRED_MEMBERS).select("bucket", "centre")
-    around = members.join(large, "bucket").where("id <> centre")
+    # Most members are alone in their bucket, so what is left of them is small.
+    members = _stored(members.join(buckets.select("bucket", "size", "centre"), "bucket"), "members")
+    around = members.where((F.col("size") > PAIRED_MEMBERS) & (F.col("id") != F.col("centre")))
     around = around.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    return members.join(small, "bucket"), around
+    return members.where(F.col("size") <= PAIRED_MEMBERS), around
 
 
 def _paired(members: DataFrame, percent: int) -> DataFrame:
@@ -341,9 +371,8 @@ def _links(sets: DataFrame, documents: DataFrame, levels, percent: int) -> DataF
     small, around = _sorted_out(first.select(*_MEMBER, F.posexplode("prefix").alias("place", "bucket")))
     pairs = _stored(_paired(small, percent), "pairs")
     around = _stored(around, "around-centres")
-    ids = pairs.union(around).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    shingles = _full_sets(documents.join(ids, "doc_id", "left_semi"), levels)
-    shingles = _stored(shingles.withColumnRenamed("doc_id", "id"), "shingle-sets")
+    ids = pairs.union(around).select(F.explode(F.array("a", "b")).alias("id"))
+    shingles = _stored(_full_sets(documents, ids, levels), "shingle-sets")
 
     links, seen = [], []
     while not around.isEmpty():
