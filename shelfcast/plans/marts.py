@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import marts
+from shelfcast.operators import marts, order_summaries
 from shelfcast.operators.cleaning import clean_transactions as clean_op
 from shelfcast.plans import inputs
 from shelfcast.plans.oracle_sql import (
@@ -72,6 +72,16 @@ def approx_daily_distinct_orders(spark: SparkSession, tables_dir: str) -> DataFr
     return marts.approx_daily_distinct_orders(inputs.staged_lines(spark, tables_dir))
 
 
+def period_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct orders per week and month, by product and overall.
+
+    Stores a summary of each day's orders and answers from the summaries alone.
+    """
+    base = storage.job_location(spark, tables_dir, "marts", "daily_order_summaries")
+    daily = order_summaries.daily_order_summaries(inputs.staged_lines(spark, tables_dir))
+    return order_summaries.period_order_counts(storage.store(spark, daily, base))
+
+
 def _store_fact(spark: SparkSession, fact: DataFrame, base: str) -> DataFrame:
     return storage.store(spark, fact.select(*DAILY_COLUMNS), base)
 
