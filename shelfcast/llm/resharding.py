@@ -1,15 +1,15 @@
 """Moving a table to other shards while rewriting as few bytes as possible.
 
 The files of a table are its old shards. New shards have given capacities, and
-shard ``j`` takes over file ``j`` where there is one. How many bytes go from
-each old shard to each new one is a minimum-cost flow: bytes that stay cost
-nothing, bytes that move cost one each.
+each may take over one old file, whichever suits it best. How many bytes go from
+each old shard to each new one is a minimum-cost flow: bytes that stay in their
+file cost nothing, bytes that move cost one each.
 
 The flow is then carried out in blocks, runs of neighbouring rows of one file.
 Block sizes are summed by Spark; the driver sees one row per block, whose
 number is bounded. Rows find their shard and place from their block, without a
-shuffle. Files that a new shard takes over as they are stay where they are; all
-other shards are written anew.
+shuffle. A file that loses no row stays where it is, even if its shard gets more
+rows beside it; only the rows of all other files are written anew.
 """
 
 from __future__ import annotations
@@ -26,20 +26,34 @@ def even_capacities(total: int, shards: int) -> np.ndarray:
     return np.array([total // shards + (j < total % shards) for j in range(shards)], np.int64)
 
 
+def takeovers(sizes: np.ndarray, capacities: np.ndarray) -> np.ndarray:
+    """The new shard that takes over each old one, or -1, so that most bytes stay.
+
+    An old shard keeps the smaller of its size and its new capacity. Swapping two
+    pairs so that the larger size gets the larger capacity never keeps less, so
+    both are paired in order of size.
+    """
+    taken = np.full(len(sizes), -1, np.int64)
+    largest = np.argsort(-sizes, kind="stable")[: len(capacities)]
+    taken[largest] = np.argsort(-capacities, kind="stable")[: len(largest)]
+    return taken
+
+
 def least_moves(sizes: np.ndarray, capacities: np.ndarray) -> np.ndarray:
     """Bytes from each old to each new shard, moving the fewest in total.
 
     Every moved byte costs the same, so this minimum-cost flow needs no search:
     first each new shard keeps all it can of the old shard it takes over, at no
     cost, then what is left goes wherever there is room, at a cost of one per
-    byte. No flow is cheaper, as none can keep more. Capacities must have room
-    for all sizes.
+    byte. No flow is cheaper, as no choice of ``takeovers`` keeps more.
+    Capacities must have room for all sizes.
     """
     if capacities.sum() < sizes.sum():
         raise ValueError("the new shards can't hold the table")
     flow = np.zeros((len(sizes), len(capacities)), np.int64)
-    same = np.arange(min(flow.shape))
-    flow[same, same] = np.minimum(sizes[same], capacities[same])
+    taken = takeovers(sizes, capacities)
+    old = np.flatnonzero(taken >= 0)
+    flow[old, taken[old]] = np.minimum(sizes[old], capacities[taken[old]])
     left, room = sizes - flow.sum(axis=1), capacities - flow.sum(axis=0)
     # Both laid out along one line of bytes; the overlaps are the transfers.
     supply, demand = np.cumsum(left), np.cumsum(room)
@@ -85,10 +99,16 @@ def reshard(spark: SparkSession, source: str, folder: str, shards: int) -> DataF
     names are replaced. An empty table has no shards to fill.
     """
     table = spark.read.parquet(source).drop("shard", "slot")
-    rows = table.select("*", "_metadata.file_path", "_metadata.row_index")
+    place = table.metadataColumn("_metadata")
+    # The row travels as one struct, so that its columns may have any name.
+    rows = table.select(
+        F.struct("*").alias("row"),
+        place["file_path"].alias("file_path"),
+        place["row_index"].alias("row_index"),
+    )
     per_block = max(1, -(-table.count() // MAX_BLOCKS))
     block = F.floor(F.col("row_index") / per_block)
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    size = F.coalesce(F.octet_length("row.text"), F.lit(0)) + 1
     summed = rows.groupBy("file_path", block.alias("block")).agg(
         F.sum(size).alias("bytes"), F.count("*").alias("rows")
     )
@@ -99,21 +119,23 @@ def reshard(spark: SparkSession, source: str, folder: str, shards: int) -> DataF
     old, files = blocks["file_path"].factorize()
     sizes = blocks["bytes"].to_numpy(np.int64)
     old_sizes = np.bincount(old, sizes, len(files)).astype(np.int64)
-    flow = least_moves(old_sizes, even_capacities(int(sizes.sum()), shards))
-    blocks["shard"] = assign_blocks(old, sizes, flow)
+    capacities = even_capacities(int(sizes.sum()), shards)
+    blocks["shard"] = assign_blocks(old, sizes, least_moves(old_sizes, capacities))
     blocks["first_slot"] = blocks.groupby("shard")["rows"].cumsum() - blocks["rows"]
-    whole = blocks.assign(old=old).groupby("shard")["old"].agg(["min", "max"])
-    stays = {
-        j
-        for j, (low, high) in whole.iterrows()
-        if low == high == j and (blocks["shard"][old == j] == j).all()
-    }
-
-    places = spark.createDataFrame(blocks[["file_path", "block", "shard", "first_slot"]])
+    leaves = blocks["shard"] != takeovers(old_sizes, capacities)[old]
+    blocks["stays"] = ~leaves.groupby(old).transform("any")
+
+    places = spark.createDataFrame(blocks[["file_path", "block", "shard", "first_slot", "stays"]])
     placed = rows.withColumn("block", block).join(F.broadcast(places), ["file_path", "block"])
     slot = F.col("first_slot") + F.col("row_index") - F.col("block") * per_block
-    placed = placed.select(*table.columns, F.col("shard").cast("int"), slot.alias("slot"))
-    moved = placed.where(~F.col("shard").isin(stays)) if stays else placed
+
+    def rows_that(stay: bool) -> DataFrame:
+        chosen = placed.where(F.col("stays") == stay)
+        return chosen.select("row.*", F.col("shard").cast("int").alias("shard"), slot.alias("slot"))
+
+    moved = rows_that(stay=False)
+    if blocks["stays"].all():
+        return rows_that(stay=True)
     moved.write.partitionBy("shard").parquet(folder)
-    written = spark.read.schema(moved.schema).parquet(folder).select(placed.columns)
-    return written.union(placed.where(F.col("shard").isin(stays))) if stays else written
+    written = spark.read.schema(moved.schema).parquet(folder).select(moved.columns)
+    return written.union(rows_that(stay=True)) if blocks["stays"].any() else written

@@ -1,26 +1,55 @@
-"""Resharding: the flow against linear search, and the rewritten table."""
+"""Resharding: the flow against all pairings, and the rewritten table."""
 
 import itertools
 
 import numpy as np
 
-from shelfcast.llm.resharding import even_capacities, least_moves, reshard
+from shelfcast.llm.resharding import even_capacities, least_moves, reshard, takeovers
+
+
+def bytes_moved(flow, pairing):
+    """Bytes that leave their file if old shard ``i`` becomes new shard ``pairing[i]``."""
+    return flow.sum() - sum(flow[i, j] for i, j in enumerate(pairing) if j is not None)
+
+
+def fewest_moved(sizes, capacities):
+    """The least over all ways to pair old and new shards."""
+    free = [*range(len(capacities)), *[None] * len(sizes)]
+    kept = (
+        sum(min(size, capacities[j]) for size, j in zip(sizes, pairing) if j is not None)
+        for pairing in set(itertools.permutations(free, len(sizes)))
+    )
+    return sizes.sum() - max(kept)
 
 
 def test_flow_moves_the_fewest_bytes():
     rng = np.random.default_rng(4)
-    for _ in range(30):
-        sizes = rng.integers(0, 5, 3)
-        capacities = even_capacities(int(sizes.sum()), 2) + rng.integers(0, 2, 2)
+    for _ in range(60):
+        sizes = rng.integers(0, 9, rng.integers(1, 5))
+        shards = int(rng.integers(1, 4))
+        capacities = even_capacities(int(sizes.sum()), shards) + rng.integers(0, 4, shards)
         flow = least_moves(sizes, capacities)
         assert (flow.sum(axis=1) == sizes).all() and (flow.sum(axis=0) <= capacities).all()
-        best = min(
-            sum(size - to_first if i == 0 else to_first if i == 1 else size
-                for i, (size, to_first) in enumerate(zip(sizes, split)))
-            for split in itertools.product(*(range(s + 1) for s in sizes))
-            if sum(split) <= capacities[0] and sizes.sum() - sum(split) <= capacities[1]
-        )
-        assert flow.sum() - np.trace(flow) == best
+        pairing = [None if j < 0 else j for j in takeovers(sizes, capacities)]
+        assert bytes_moved(flow, pairing) == fewest_moved(sizes, capacities)
+
+
+def test_large_files_stay_and_small_ones_move():
+    sizes = np.array([1, 100] * 8)
+    capacities = even_capacities(808, 8)
+    flow = least_moves(sizes, capacities)
+    assert bytes_moved(flow, [None if j < 0 else j for j in takeovers(sizes, capacities)]) == 8
+
+
+def test_columns_may_have_any_name(spark, tmp_path):
+    names = ["block", "file_path", "row_index", "_id", "_text", "row", "stays", "_metadata"]
+    source = str(tmp_path / "names")
+    df = spark.range(50).selectExpr("id AS doc_id", "repeat('a', id) AS text", *(f"id AS {n}" for n in names))
+    df.repartition(3).write.parquet(source)
+    found = reshard(spark, source, str(tmp_path / "to"), 2)
+    assert found.columns == [*df.columns, "shard", "slot"]
+    assert found.count() == 50
+    assert all(r[n] == r["doc_id"] for r in found.collect() for n in names)
 
 
 def test_table_is_spread_evenly_and_whole(spark, tmp_path):
