@@ -20,36 +20,89 @@ def made_documents():
     return texts
 
 
-def plain_pass(texts):
-    """What is left of each text, and how many lines went, by one pass in order."""
-    seen, left = set(), []
-    for text in texts:
-        if text is None:
-            left.append((None, 0))
-            continue
-        lines = text.split("\n")
-        filled = [i for i, line in enumerate(lines) if line.strip()]
-        removed = set()
-        for a, b in zip(filled, filled[1:]):
-            if (lines[a], lines[b]) in seen:
-                removed.update(range(a, b + 1))
-            seen.add((lines[a], lines[b]))
-        kept = [line for i, line in enumerate(lines) if i not in removed]
-        left.append(("\n".join(kept), len(removed)))
-    return left
-
-
-def test_equals_a_plain_pass_over_all_lines(spark):
+def filled(text):
+    return [line for line in (text or "").split("\n") if line.strip()]
+
+
+def removed_runs(before, after):
+    """Runs of lines that went; made for texts whose lines all differ."""
+    left, runs = set(filled(after)), [[]]
+    for line in filled(before):
+        if line in left:
+            runs.append([])
+        else:
+            runs[-1].append(line)
+    return [run for run in runs if run]
+
+
+def deduplicated(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = remove_repeated_chunks(df).orderBy("doc_id").collect()
+    return [(r["text"], r["n_removed_lines"]) for r in rows]
+
+
+def test_each_passage_goes_whole_but_for_its_first_copy(spark):
     texts = made_documents()
-    rows = [(i, t, "x") for i, t in enumerate(texts)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, start string")
+    found = deduplicated(spark, texts)
+    lengths = (12, 2, 5)
+    assert [n for _, n in found[7:37]] == [0, 0, 0] + [lengths[i % 3] for i in range(3, 30)]
+    for at in (*range(5), 6, 7, 8, 9, 39):
+        assert found[at] == (texts[at], 0)
+    assert found[37] == found[38] == ("", len(texts[7].split("\n")))
+    for (left, _), text in zip(found, texts):
+        assert set(filled(left)) <= set(filled(text))
+
+
+def test_overlapping_passages_all_stay_somewhere(spark):
+    assert deduplicated(spark, ["X\nA", "X\nA\nB", "A\nB"]) == [("X\nA", 0), ("X\nA\nB", 0), ("", 2)]
+
+
+def test_what_goes_still_stands_in_pieces_of_two_lines_or_more(spark):
+    rng = random.Random(3)
+    # Slices of a few long texts overlap each other in every possible way.
+    sources = [[f"{s}-{n}" for n in range(14)] for s in range(4)]
+    texts = []
+    for i in range(400):
+        parts = []
+        for source in rng.sample(sources, rng.randint(1, 3)):
+            start = rng.randint(0, 12)
+            parts += source[start : start + rng.randint(1, 9)] + [f"own {i} {source[0]}"] * rng.randint(0, 1)
+        texts.append("\n".join(parts))
+    found = [left for left, _ in deduplicated(spark, texts)]
+    pieces = {
+        tuple(lines[a:b])
+        for lines in map(filled, found)
+        for a in range(len(lines))
+        for b in range(a + 2, len(lines) + 1)
+    }
+
+    def splits(run):
+        """Whether the run is made of pieces that stand somewhere."""
+        reached = {0}
+        for end in range(2, len(run) + 1):
+            if any(tuple(run[start:end]) in pieces for start in reached):
+                reached.add(end)
+        return len(run) in reached
+
+    runs = [run for before, after in zip(texts, found) for run in removed_runs(before, after)]
+    assert len(runs) > 200 and all(splits(run) for run in runs)
+
+
+def test_repeats_inside_a_text(spark):
+    text = "\n".join(["same"] * 9)
+    (first, _), (second, _) = deduplicated(spark, [text, text])
+    assert filled(first)[:2] == ["same", "same"] and len(filled(second)) <= 1
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["_id", "_hash", "_removed", "_text", "row", "block", "at", "start", "file_path", "row_index"]
+    df = spark.createDataFrame([(i, "a\nb\nc") for i in range(3)], "doc_id long, text string")
+    df = df.select("*", *(df["doc_id"].alias(n) for n in names))
     found = remove_repeated_chunks(df)
     assert found.columns == [*df.columns, "n_removed_lines"]
-    got = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in found.collect()}
-    assert [got[i] for i in range(len(texts))] == plain_pass(texts)
-    # Each passage goes whole, wherever it starts, and nothing else does.
-    lengths = (12, 2, 5)
-    assert [got[i][1] for i in range(7, 37)] == [0, 0, 0] + [lengths[i % 3] for i in range(3, 30)]
+    rows = found.collect()
+    assert sorted(r["n_removed_lines"] for r in rows) == [0, 3, 3]
+    assert all(r[n] == r["doc_id"] for r in rows for n in names)
 
 
 def test_rows_with_shared_or_missing_ids(spark):
