@@ -2,18 +2,23 @@
 
 A surrogate comes from a keyed permutation: an identifier is read as a number
 in the space of all identifiers of its form, and a small Feistel network under
-a secret key maps that space onto itself. So the same entity gets the same
-surrogate in every document, two entities never share one, and no table of
-replacements has to be kept. Digits stay digits, letters keep their script,
-case and kind (vowel or consonant), separators stay, payment card numbers keep a
-valid check digit, and names after a title get a first name of the same gender.
-
-A name is recognised by its title. Wherever the document mentions that name or
-one of its parts again, the matching part of the surrogate takes its place.
-
-The permutation can still land on something that stands in the same document,
-as another person's real number, or on the entity itself. A check per document
-finds that and steps on to the next free surrogate.
+a secret key maps that space onto itself, never a number onto itself. So the
+same entity gets the same surrogate in every document, whatever else the
+document holds, two entities never share one, and no table of replacements has
+to be kept. Digits stay digits, letters keep their script, case and kind (vowel
+or consonant), separators stay, and payment card numbers keep a valid check
+digit. Addresses move to a top-level domain that is reserved for examples, where
+no real one can be.
+
+A name is recognised by its title. Each of its words has its own surrogate, which
+takes its place wherever the document has that word again. Common first names
+become others of the same gender; further words keep their last letter, which
+often shows the gender in first names and surnames alike. Where a permuted word
+would be a common first name, it is permuted again, as that surrogate belongs to
+another name.
+
+Numbers and names have no range that real ones can't be in. A surrogate may thus
+be the number of somebody else; if that one is in the texts, it is replaced, too.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ from shelfcast.llm.arrow import annotate, utf8
 ALPHABETS = (
     "0123456789",
     "aeiou", "bcdfghjklmnpqrstvwxyz",
-    "áàâäéèêëíîïóôöúùûü", "çñß",
+    "áàâäéèêëíîïóôöúùûü", "çñ",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ",
 )
@@ -45,10 +50,12 @@ FIRST_NAMES = {
     ("f", "cyrillic"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья"),
     ("m", "cyrillic"): ("Антон", "Борис", "Глеб", "Иван", "Максим", "Олег", "Павел", "Юрий"),
 }
-TITLES = {
-    "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "госпожа"),
-    "m": ("Mr", "Herr", "Monsieur", "Señor", "господин"),
-}
+_LISTED = {name: names for names in FIRST_NAMES.values() for name in names}
+_LISTED |= {name.upper(): tuple(map(str.upper, names)) for name, names in _LISTED.items()}
+TITLES = (
+    "Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "госпожа",
+    "Mr", "Herr", "Monsieur", "Señor", "господин",
+)
 
 # Small words inside names; they stay as they are.
 PARTICLES = (
@@ -60,11 +67,10 @@ PARTICLES = (
 _NO_NAMES = "He|She|It|They|We|The|But|And|In|Er|Sie|Es|Der|Die|Das|Il|Elle|Le|La|Él|Ella|El|Он|Она"
 _CAPITAL = f"[{''.join(c for c in map(chr, range(0x41, 0x2000)) if c.isupper())}]"
 _LETTER = r"(?:[^\W\d_]|[\u0300-\u036f])"
-_GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 _INITIALS = rf"{_CAPITAL}\.(?:-?{_CAPITAL}\.)*"
 _REST = rf"(?:[-'’](?!s\b){_LETTER}+)*"
 _PARTICLE = rf"(?:(?:{'|'.join(PARTICLES)}) )*(?:[dDlL]['’]|[ae]l-)?"
-_NEXT = rf"(?!(?:{'|'.join(_GENDER)}|{_NO_NAMES})\b){_PARTICLE}(?:{_INITIALS}|{_CAPITAL}(?:{_LETTER}+|(?=['’]{_CAPITAL})){_REST})"
+_NEXT = rf"(?!(?:{'|'.join(TITLES)}|{_NO_NAMES})\b){_PARTICLE}(?:{_INITIALS}|{_CAPITAL}(?:{_LETTER}+|(?=['’]{_CAPITAL})){_REST})"
 _MARKED = rf"[{''.join(UNCASED[1:])}\u0591-\u05c7\u064b-\u065f\u0900-\u0903\u093a-\u094f\u0e30-\u0e4e]+"
 _NAME = (
     rf"{_PARTICLE}(?:{_INITIALS}|{_CAPITAL}{_LETTER}*{_REST})(?: {_NEXT}){{0,4}}"
@@ -84,9 +90,12 @@ _ENTITIES = re.compile(
     r"|(?<![\w+])(?P<card>\d{4}(?P<gap>[ -]?)(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{6}(?P=gap)\d{4,5}))(?!\w)"
     r"|(?P<phone>(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
     rf"|(?<![\w+])(?<!\d[./-])(?:{_NATIONAL})(?!\w)(?![./-]\d))"
-    rf"|\b(?P<title>{'|'.join(_GENDER)})\.? (?P<name>{_NAME})",
+    rf"|\b(?P<title>{'|'.join(TITLES)})\.? (?P<name>{_NAME})",
 )
-_MAY_HOLD = re.compile(rb"@|\d[\d .()/-]{5}|" + "|".join(_GENDER).encode()).search
+_MAY_HOLD = re.compile(rb"@|\d[\d .()/-]{5}|" + "|".join(TITLES).encode()).search
+
+TURNS = 8  # of the Feistel network
+
 
 class Surrogates:
     """Keyed replacements, for one Python worker."""
@@ -105,16 +114,29 @@ class Surrogates:
         text = f"{domain}:{turn}:{value}".encode()
         return int.from_bytes(hashlib.blake2b(text, key=self._key).digest()) % size
 
+    def _turn(self, domain: str, turn: int, halves: list[int], spans: list[int], sign: int) -> None:
+        side = turn % 2
+        moved = halves[side] + sign * self._draw(domain, turn, halves[1 - side], spans[side])
+        halves[side] = moved % spans[side]
+
     def permute(self, domain: str, digits: list[int], sizes: list[int]) -> list[int]:
-        """A permutation of all numbers with these digit sizes."""
+        """A permutation of all numbers with these digit sizes that moves each of them.
+
+        The number is scrambled, shifted by a secret distance and unscrambled.
+        """
         halves, spans = [0, 0], [1, 1]
         for k, (digit, size) in enumerate(zip(digits, sizes)):
             halves[k % 2] = halves[k % 2] * size + digit
             spans[k % 2] *= size
-        for turn in range(8):
-            side = turn % 2
-            moved = halves[side] + self._draw(domain, turn, halves[1 - side], spans[side])
-            halves[side] = moved % spans[side]
+        space = spans[0] * spans[1]
+        if space == 1:
+            return digits
+        for turn in range(TURNS):
+            self._turn(domain, turn, halves, spans, 1)
+        shift = 1 + self._draw(domain, TURNS, 0, space - 1)
+        halves = list(divmod((halves[0] * spans[1] + halves[1] + shift) % space, spans[1]))
+        for turn in reversed(range(TURNS)):
+            self._turn(domain, turn, halves, spans, -1)
         out = []
         for k in range(len(sizes) - 1, -1, -1):
             halves[k % 2], digit = divmod(halves[k % 2], sizes[k])
@@ -132,26 +154,18 @@ class Surrogates:
             out[k] = new.upper() if text[k].isupper() and len(new.upper()) == 1 else new
         return "".join(out)
 
-    def _replacement(self, kind: str, value: str, gender: str, step: int) -> str:
-        domain = f"{kind}{step or ''}"
+    def _replacement(self, kind: str, value: str) -> str:
         if kind == "email":
             local, _, host = value.partition("@")
             host, dot, top = host.rpartition(".")
-            return f"{self.spelled(domain, local)}@{self.spelled(domain + '-host', host)}{dot}{top}"
+            return f"{self.spelled(kind, local)}@{self.spelled('host', host)}{dot}{top}.example"
         if kind == "ip":
-            return ".".join(map(str, self.permute(domain, list(map(int, value.split("."))), [256] * 4)))
+            return ".".join(map(str, self.permute(kind, list(map(int, value.split("."))), [256] * 4)))
         if kind == "name":
-            pieces = _PIECES.split(value)
-            surname = max(k for k, c in enumerate(pieces) if c == " " or k == 0)
-            return "".join(
-                piece if k % 2 or piece in PARTICLES or not piece
-                else self._first_name(piece, gender, domain) if k < surname
-                else self.spelled(domain, piece)
-                for k, piece in enumerate(pieces)
-            )
+            return "".join(map(self.word, _PIECES.split(value)))
         digits = [c for c in value if c.isdigit()]
         if kind == "card":
-            new = digits[0] + self.spelled(domain, "".join(digits[1:-1]))
+            new = digits[0] + self.spelled(kind, "".join(digits[1:-1]))
             valid = _check_digit("".join(digits[:-1])) == int(digits[-1])
             offset = 0 if valid else int(digits[-1]) - _check_digit("".join(digits[:-1]))
             new += str((_check_digit(new) + offset) % 10)
@@ -159,78 +173,106 @@ class Surrogates:
             code = len(re.match(r"\+?\(?(\d+)", value)[1])
             if code > 5 or value[0] == "+" and code > 3:  # written without separators
                 code = 1 if value[1] in "17" else 2
-            new = "".join(digits[:code]) + self.spelled(domain, "".join(digits[code:]))
+            new = "".join(digits[:code]) + self.spelled(kind, "".join(digits[code:]))
         following = iter(new)
         return "".join(next(following) if c.isdigit() else c for c in value)
 
-    def _first_name(self, name: str, gender: str, domain: str) -> str:
-        if name[-1] == "." or name[-1].lower() == name[-1].upper():
-            return self.spelled(domain, name)
-        script = "cyrillic" if "а" <= name[-1].lower() <= "я" else "latin"
-        names = FIRST_NAMES[gender, script]
-        if name in names:
-            return names[self.permute(f"{domain}/{gender}", [names.index(name)], [len(names)])[0]]
-        # Any other name keeps its last letter, which often shows the gender.
-        new = self.spelled(domain, name[:-1]) + name[-1]
-        while new in names:
-            new = self.spelled(domain, new[:-1]) + new[-1]
+    def word(self, word: str) -> str:
+        """The surrogate of one word of a name; separators and small words stay."""
+        if word in PARTICLES:
+            return word
+        names = _LISTED.get(word)
+        if names:
+            place = self.permute(f"first/{names[0].lower()}", [names.index(word)], [len(names)])
+            return names[place[0]]
+        cased = word[-1:].lower() != word[-1:].upper()
+        end = len(word) - (cased and len(word) > 3)
+        new = self.spelled("name", word[:end]) + word[end:]
+        while new in _LISTED:
+            new = self.spelled("name", new[:end]) + new[end:]
         return new
 
     def rewrite(self, text: str) -> tuple[str, list[str]]:
         """The text with surrogates, and the kinds of entities found, in order."""
-        found = [m for m in _ENTITIES.finditer(text)]
-        taken = {m[_kind(m)] for m in found}
-        chosen: dict[tuple[str, str], str] = {}
-        for m in found:
-            kind = _kind(m)
-            value, gender = m[kind], _GENDER.get(m["title"] or "", "")
-            if (kind, value) not in chosen:
-                step = 0
-                while (new := self.replacement(kind, value, gender, step)) in taken and step < 20:
-                    step += 1
-                taken.add(new)
-                chosen[kind, value] = new
-        spans = [(*m.span(_kind(m)), _kind(m), chosen[_kind(m), m[_kind(m)]]) for m in found]
-        names = {value: new for (kind, value), new in chosen.items() if kind == "name"}
+        spans, names = [], set()
+        for m in _ENTITIES.finditer(text):
+            kind = next(k for k in ("email", "ip", "card", "phone", "name") if m[k] is not None)
+            spans.append((*m.span(kind), kind, self.replacement(kind, m[kind])))
+            if kind == "name":
+                names.add(m[kind])
         if names:
-            spans = sorted(spans + _mentions(text, names, spans))
+            spans = sorted(spans + self._mentions(text, names, spans))
         parts, end = [], 0
         for start, stop, _, new in spans:
             parts += [text[end:start], new]
             end = stop
         return "".join(parts) + text[end:], [kind for _, _, kind, _ in spans]
 
+    def _mentions(self, text: str, names: set[str], spans: list[tuple]) -> list[tuple]:
+        """Where names or their words stand between ``spans``, with their surrogates.
+
+        The text is cut into words once and each is looked up, so the time does
+        not depend on the number of names.
+        """
+        known = set()
+        for name in names:
+            pieces = _PIECES.split(name)
+            for k in range(0, len(pieces), 2):
+                if pieces[k].endswith("."):  # initials count only before the words they belong to
+                    known.add("".join(pieces[k:]))
+                elif len(pieces[k]) > 1 and pieces[k] not in PARTICLES:
+                    known.add(pieces[k])
+        known |= {word.upper() for word in known if len(word) > 2}
+        found = []
+        starts = [0] + [span[1] for span in spans]
+        ends = [span[0] for span in spans] + [len(text)]
+        for a, b in zip(starts, ends):
+            for start, stop in _known_words(text, a, b, known):
+                if found and found[-1][1] + 1 == start and _PIECES.match(text, start - 1):
+                    start = found.pop()[0]  # words of one name
+                found.append((start, stop))
+        return [(a, b, "name", self.replacement("name", text[a:b])) for a, b in found]
+
 
 _PIECES = re.compile("([ ·-])")
-_UNSPACED = re.compile(f"[{UNCASED[0]}]").match
-
-
-def _mentions(text: str, names: dict[str, str], spans: list[tuple]) -> list[tuple]:
-    """Where names or their parts stand between ``spans``, with their surrogates."""
-    known = dict(names)
-    for separator in (re.compile("[ ·]"), _PIECES):
-        for value, new in names.items():
-            for part, other in zip(separator.split(value), separator.split(new)):
-                if len(part) > 1 and part[-1] != "." and part not in PARTICLES:
-                    known.setdefault(part, other)
-    for part, new in list(known.items()):
-        if len(part) > 2:
-            known.setdefault(part.upper(), new.upper())
-    longest = sorted(known, key=len, reverse=True)
-    forms = (re.escape(p) if _UNSPACED(p) else rf"(?<!\w){re.escape(p)}(?!\w)" for p in longest)
-    search = re.compile("|".join(forms)).finditer
-    starts = [0] + [span[1] for span in spans]
-    ends = [span[0] for span in spans] + [len(text)]
-    return [(*m.span(), "name", known[m[0]]) for a, b in zip(starts, ends) for m in search(text, a, b)]
-
-
-def _kind(match: re.Match) -> str:
-    return next(k for k in ("email", "ip", "card", "phone", "name") if match[k] is not None)
+_LETTERS = r"[\w\u0300-\u036f\u0591-\u05c7\u064b-\u065f\u0900-\u0903\u093a-\u094f\u0e30-\u0e4e]"
+_WORDS = re.compile(
+    rf"(?P<unspaced>[{UNCASED[0]}]+)"
+    rf"|(?P<initials>(?:(?<!\w){_CAPITAL}\.[ -]?)*)"
+    rf"(?P<word>(?:(?![{UNCASED[0]}]){_LETTERS})+(?:['’](?!s\b){_LETTERS}+)*)"
+)
+LONGEST_UNSPACED = 4  # characters of a name in a script without spaces
+
+
+def _known_words(text: str, start: int, end: int, known: set[str]):
+    """Spans of known words from ``start`` to ``end``, the longest at each place."""
+    for m in _WORDS.finditer(text, start, end):
+        if m["unspaced"]:
+            at = m.start()
+            while at < m.end():
+                lengths = range(min(LONGEST_UNSPACED, m.end() - at), 0, -1)
+                length = next((n for n in lengths if text[at : at + n] in known), 0)
+                if length:
+                    yield at, at + length
+                at += length or 1
+            continue
+        initials = [m.start() + i.start() for i in re.finditer(_CAPITAL, m["initials"])]
+        first = next((at for at in initials if text[at : m.end()] in known), m.start("word"))
+        if first < m.start("word") or m["word"] in known:
+            yield first, m.end()
+        else:  # a short word may stand before an apostrophe, as in "d'Anna"
+            at = m.start("word")
+            for part in re.split("['’]", m["word"]):
+                if part in known:
+                    yield at, at + len(part)
+                at += len(part) + 1
+
 
 def _check_digit(digits: str) -> int:
     doubled = [int(c) * (2 if k % 2 == 0 else 1) for k, c in enumerate(reversed(digits))]
     return -sum(d - 9 if d > 9 else d for d in doubled) % 10
 
+
 def replace_personal_data(df: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text`` with surrogates and add ``entities``, the kinds replaced.
 

@@ -1,6 +1,7 @@
 """Surrogates; all people, numbers and addresses are made up for the test."""
 
 import re
+import time
 
 import pytest
 
@@ -13,7 +14,44 @@ def test_permutation_has_no_collisions():
         numbers = [[]]
         for size in sizes:
             numbers = [n + [d] for n in numbers for d in range(size)]
-        assert sorted(made.permute(domain, n, sizes) for n in numbers) == numbers
+        moved = [made.permute(domain, n, sizes) for n in numbers]
+        assert sorted(moved) == numbers
+        assert all(new != old for new, old in zip(moved, numbers))
+
+
+def test_people_never_share_a_surrogate():
+    text = "Mr A. met Mr E. and Mr I. and Mr O. today"
+    for key in range(200):
+        initials = re.findall(r"Mr (\w)\.", Surrogates(b"%d" % key).rewrite(text)[0])
+        assert len(set(initials)) == 4 and all(new != old for new, old in zip(initials, "AEIO"))
+
+
+def test_an_entity_has_one_surrogate_in_all_documents():
+    made = Surrogates(b"key")
+    address, number, name = "ann@mail.test", "+1 555 123 4567", "Mr Jonas Weber"
+    for entity in (address, number, name):
+        new = made.rewrite(entity)[0]
+        # The second document holds the surrogate of the first as an entity of its own.
+        first, second = made.rewrite(f"{new} / {entity}")[0].split(" / ")
+        assert second == new != first
+
+
+def test_many_names_take_linear_time():
+    def names(n):
+        words = (f"{a}{b}{c}{d}" for a in "BCDFGHKLMN" for b in "aeiou" for c in "bcdfghklmnprst" for d in "aeiou")
+        return [word + "x" for word, _ in zip(words, range(n))]
+
+    made = Surrogates(b"key")
+    took = []
+    for n in (500, 3500):
+        text = " ".join(f"Mr {name} came. Then {name} left." for name in names(n))
+        start = time.process_time()
+        new, kinds = made.rewrite(text)
+        took.append(time.process_time() - start)
+        assert len(kinds) == 2 * n
+        pairs = re.findall(r"Mr (\w+) came\. Then (\w+) left", new)
+        assert len({a for a, _ in pairs}) == n and all(a == b for a, b in pairs)
+    assert took[1] < 30 * took[0]
 
 
 def test_surrogates_keep_form_and_identity():
