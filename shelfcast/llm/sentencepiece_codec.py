@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 
@@ -212,6 +213,7 @@ class Decoder:
             table[i] = bytes([value])
         table[vocabulary.unknown] = " ⁇ ".encode()
         self._bytes = table.__getitem__
+        self._table = pa.array(table, pa.binary())
         self._control = vocabulary.control
         self._spaced = frozenset(i for i, p in enumerate(vocabulary.pieces) if p.startswith(SPACE))
 
@@ -223,6 +225,28 @@ class Decoder:
             raw = raw[1:]
         return raw.decode("utf-8", "shelfcast-each-byte")
 
+    def decode_all(self, column: pa.Array) -> list[str]:
+        """The text of each row of ids; the bytes of all rows are joined at once."""
+        ids = column.flatten()
+        lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lengths, dtype=np.int64)
+        starts = ends - lengths
+        joined = self._table.take(ids)
+        raw = memoryview(joined.buffers()[2] or b"")
+        places = np.concatenate([[0], np.cumsum(pc.binary_length(joined).to_numpy(), dtype=np.int64)])
+        numbers = ids.to_numpy()
+        controls = np.flatnonzero(np.isin(numbers, list(self._control)))
+        with_control = set(np.searchsorted(ends, controls, side="right").tolist())
+        texts = []
+        for row, (start, end) in enumerate(zip(starts.tolist(), ends.tolist())):
+            if row in with_control:
+                texts.append(self._decode_runs(numbers[start:end].tolist()))
+                continue
+            skipped = start < end and int(numbers[start]) in self._spaced
+            part = raw[places[start] + skipped : places[end]]
+            texts.append(str(part, "utf-8", "shelfcast-each-byte"))
+        return texts
+
     def _decode_runs(self, ids: list[int]) -> str:
         """Control tokens write nothing, but bytes on their two sides don't join."""
         runs: list[list[int]] = [[]]
@@ -276,7 +300,7 @@ def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str =
         decoder = Decoder(shared.value)
 
         def compute(column: pa.Array) -> list[pa.Array]:
-            return [pa.array([decoder.decode(row or []) for row in column.to_pylist()], pa.string())]
+            return [pa.array(decoder.decode_all(column), pa.string())]
 
         return compute
 
