@@ -34,13 +34,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group, once."""
-    hashed = docs.withColumn("_text", F.xxhash64("text"))
-    groups = near_duplicates.near_duplicate_groups(hashed, keep=("_text",))
-    copies = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("_text").alias("_copy"))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    hashed = docs.select("doc_id", "text", text_hash)
+    groups = near_duplicates.near_duplicate_groups(hashed, keep=("text_hash",))
+    copies = groups.where(~F.col("kept")).select(
+        F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash")
+    )
+    # The row travels as one struct, so that its columns may have any name.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_hash)
     # Rows without an id are found by their text.
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_copy"))
-    left = hashed.join(copies.distinct(), same, "left_anti")
-    return left.dropDuplicates(["doc_id", "_text"]).drop("_text")
+    same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.col("text_hash") == F.col("copy_hash"))
+    left = rows.join(copies.distinct(), same, "left_anti")
+    return left.dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
