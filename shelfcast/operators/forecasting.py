@@ -1,16 +1,16 @@
 """Boosted-tree forecaster of daily units, and its stored bundle.
 
-One ``GBTRegressor`` (squared loss) is fitted across all series on the
-training rows of a feature frame; MLlib distributes the tree building over
-the cluster. Scoring is a plain ``transform``: each holdout row is forecast
-one step ahead from its actual earlier sales, and negative outputs become 0.
+One forest of boosted trees (squared loss) is fitted across all series on the
+training rows of a feature frame; see ``boosting`` for how the cluster shares
+the work. Scoring adds a column: each holdout row is forecast one step ahead
+from its actual earlier sales, and negative outputs become 0.
 
-MLlib grows trees level by level and fits each tree to twice the residual
-of the squared loss, so a step size of 0.025 with depth 6 (up to 64 leaves)
-corresponds to a leaf-wise booster's 0.05 with 63 leaves. Forecasts are
-not expected to match another library's digit for digit.
+Trees grow level by level, each fitted to twice the residual of the squared
+loss, so a step size of 0.025 with depth 6 (up to 64 leaves) corresponds to a
+leaf-wise booster's 0.05 with 63 leaves. Forecasts are not expected to match
+another library's digit for digit.
 
-A bundle stores the fitted pipeline, the ordered predictor names and the
+A bundle stores the fitted forest, the ordered predictor names and the
 series dictionary the model was trained with, each under one new version
 folder; the predictor list is written last and marks the bundle complete.
 """
@@ -19,13 +19,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions import floor_at_zero
+from shelfcast.operators import boosting
 from shelfcast.operators.features import (
     FEATURES,
     LAGS,
@@ -51,49 +49,24 @@ class ForecasterParams:
     min_instances_per_node: int = 20
     subsampling_rate: float = 1.0
     seed: int = 7
+    # Accepted for callers that set them; rows stay in their tasks, with their nodes.
     checkpoint_interval: int = 10
-    # Caching node ids pays off only for trees much deeper than these.
     cache_node_ids: bool = False
 
 
-def forecaster(params: ForecasterParams = ForecasterParams(), features=FEATURES) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features",
-                                handleInvalid="error")
-    gbt = GBTRegressor(
-        featuresCol="features",
-        labelCol="label",
-        predictionCol="raw_prediction",
-        lossType="squared",
-        maxIter=params.max_iter,
-        stepSize=params.step_size,
-        maxDepth=params.max_depth,
-        maxBins=params.max_bins,
-        minInstancesPerNode=params.min_instances_per_node,
-        subsamplingRate=params.subsampling_rate,
-        seed=params.seed,
-        checkpointInterval=params.checkpoint_interval,
-        cacheNodeIds=params.cache_node_ids,
-    )
-    return Pipeline(stages=[assembler, gbt])
-
-
 def fit_forecaster(train: DataFrame, params: ForecasterParams = ForecasterParams(),
-                   features=FEATURES) -> PipelineModel:
+                   features=FEATURES) -> boosting.Forest:
     """Fit on training rows only (the caller passes no holdout row)."""
-    storage.workspace(train.sparkSession)  # tree checkpoints need the shared folder
-    rows = train.select(*features, F.col(TARGET).cast("double").alias("label"))
-    return forecaster(params, features).fit(rows)
+    return boosting.fit(train, features, TARGET, params)
 
 
-def score(model: PipelineModel, frame: DataFrame) -> DataFrame:
+def score(model: boosting.Forest, frame: DataFrame) -> DataFrame:
     """Add ``prediction``: the model's forecast floored at zero."""
-    scored = model.transform(frame)
-    return scored.withColumn("prediction", floor_at_zero("raw_prediction")).drop(
-        "features", "raw_prediction"
-    )
+    scored = frame.withColumn("raw_prediction", model.prediction(frame.sparkSession))
+    return scored.withColumn("prediction", floor_at_zero("raw_prediction")).drop("raw_prediction")
 
 
-def forecast_ahead(model: PipelineModel, daily: DataFrame, dictionary: DataFrame,
+def forecast_ahead(model: boosting.Forest, daily: DataFrame, dictionary: DataFrame,
                    days: int = 28) -> DataFrame:
     """(stock_code, forecast_date, prediction, baseline) of the days after the latest one.
 
@@ -134,20 +107,20 @@ def forecast_ahead(model: PipelineModel, daily: DataFrame, dictionary: DataFrame
     )
 
 
-def feature_importances(spark: SparkSession, model: PipelineModel,
+def feature_importances(spark: SparkSession, model: boosting.Forest,
                         features=FEATURES) -> DataFrame:
     """Split-gain importance of each predictor (a handful of rows)."""
-    weights = model.stages[-1].featureImportances.toArray().tolist()
+    weights = model.importances().tolist()
     rows = [(i + 1, name, float(w)) for i, (name, w) in enumerate(zip(features, weights))]
     return spark.createDataFrame(rows, "position int, feature string, importance double")
 
 
-def save_bundle(model: PipelineModel, dictionary: DataFrame, base: str,
+def save_bundle(model: boosting.Forest, dictionary: DataFrame, base: str,
                 features=FEATURES) -> str:
     """Save model, series dictionary and predictor order as a new version."""
     spark = dictionary.sparkSession
     path = f"{base.rstrip('/')}/{storage.version_name()}"
-    model.write().save(f"{path}/model")
+    model.save(spark, f"{path}/model")
     storage.write_new(dictionary.select("stock_code", "series_id"), f"{path}/series_dictionary")
     order = spark.createDataFrame(
         [(i + 1, name) for i, name in enumerate(features)], "position int, feature string"
@@ -156,10 +129,11 @@ def save_bundle(model: PipelineModel, dictionary: DataFrame, base: str,
     return path
 
 
-def load_bundle(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str], DataFrame]:
+def load_bundle(spark: SparkSession, path: str) -> tuple[boosting.Forest, list[str], DataFrame]:
     """Model, ordered predictor names and series dictionary of a bundle."""
     if not storage.is_committed(spark, f"{path}/features"):
         raise FileNotFoundError(f"no complete model bundle at {path}")
     order = spark.read.parquet(f"{path}/features").orderBy("position").collect()
-    model = PipelineModel.load(f"{path}/model")
-    return model, [r["feature"] for r in order], spark.read.parquet(f"{path}/series_dictionary")
+    names = [r["feature"] for r in order]
+    model = boosting.load(spark, f"{path}/model", names)
+    return model, names, spark.read.parquet(f"{path}/series_dictionary")
