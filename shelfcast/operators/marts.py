@@ -12,6 +12,8 @@ broadcast is of those k codes, whose size is bounded by k.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -137,13 +139,17 @@ def daily_distinct_orders(staged: DataFrame) -> DataFrame:
 
 
 def approx_daily_distinct_orders(staged: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct invoices per product and day (HyperLogLog++).
+    """Estimated distinct invoices per product and day (HyperLogLog sketches).
 
-    One aggregation stage with fixed-size sketches instead of the exact
-    count's extra shuffle of (product, day, invoice) keys.
+    Most products sell on few invoices a day. Their sketches hold just those
+    invoices and only grow to full size, which ``rsd`` sets, where many come
+    together. A task with many groups sorts them instead of holding all at once.
     """
+    log_cells = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    # Sketches skip empty texts; the prefix makes them count like any other.
+    invoice = F.concat(F.lit("#"), "invoice")
     return staged.groupBy("stock_code", "invoice_date").agg(
-        F.approx_count_distinct("invoice", rsd).alias("n_orders")
+        F.hll_sketch_estimate(F.hll_sketch_agg(invoice, log_cells)).alias("n_orders")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from shelfcast.operators import marts as operators
 from shelfcast.plans import marts
 
 
@@ -31,3 +32,19 @@ def test_approx_top_products_error_bound(spark, tables_dir):
     for code, total in totals.items():
         if total > t50 + 0.002 * n_total:
             assert code in got
+
+
+def test_empty_and_missing_order_numbers_count_as_in_the_exact_job(spark):
+    rows = [("a", 1, ""), ("a", 1, "x"), ("a", 1, "x"), ("a", 1, None), ("b", 1, None), ("c", 2, "")]
+    staged = spark.createDataFrame(rows, "stock_code string, invoice_date int, invoice string")
+    exact = operators.daily_distinct_orders(staged)
+    assert sorted(operators.approx_daily_distinct_orders(staged).collect()) == sorted(exact.collect())
+
+
+def test_approx_distinct_orders_keeps_small_groups_small(spark):
+    lines = spark.range(20_000).selectExpr(
+        "cast(id % 10000 as string) as stock_code", "1 as invoice_date", "cast(id as string) as invoice"
+    )
+    plan = operators.approx_daily_distinct_orders(lines)._jdf.queryExecution().executedPlan().toString()
+    # Object aggregates sort what exceeds a few groups; hash maps keep a full sketch for each.
+    assert "ObjectHashAggregate" in plan and " HashAggregate" not in plan
