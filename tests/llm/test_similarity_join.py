@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 
 from shelfcast.llm import similarity_join
-from shelfcast.llm.similarity_join import difference_keys, least_common, similar_groups, too_different
+from shelfcast.llm.similarity_join import (
+    block_keys,
+    difference_keys,
+    least_common,
+    similar_groups,
+    too_different,
+)
 
 
 def shingle_set(text):
@@ -95,3 +101,21 @@ def test_empty_table_and_rows_without_id(spark):
     rows = [(None, "a b c d"), (4, "A b c d"), (None, "only here"), (6, None)]
     found = similar_groups(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(tuple, found), key=str) == [(4, 2, 4), (6, 0, 6), (None, 1, None), (None, 2, 4)]
+
+
+@pytest.mark.parametrize("percent", [60, 85, 90])
+def test_linked_sets_share_a_block_and_others_do_not(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(2000):
+        a = int(np.exp(rng.uniform(0, 6.5)))
+        b = int(rng.integers(a, 100 * a // percent + 1))
+        common = least_common(a, b, percent)
+        if common < b:
+            hashes = rng.integers(0, 1 << 64, a + b - common, dtype=np.uint64)
+            x, y = np.sort(hashes[:a]), np.sort(np.concatenate((hashes[:common], hashes[a:])))
+            assert len(np.intersect1d(block_keys(x, percent), block_keys(y, percent)))
+    # Texts that share one phrase, however many they are, don't become candidates.
+    phrase = rng.integers(0, 1 << 64, 20, dtype=np.uint64)
+    others = (np.sort(np.append(phrase, rng.integers(0, 1 << 64, 400, dtype=np.uint64))) for _ in range(500))
+    _, counts = np.unique(np.concatenate([block_keys(x, 90) for x in others]), return_counts=True)
+    assert (counts > 1).sum() < 50
