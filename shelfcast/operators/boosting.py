@@ -35,6 +35,8 @@ from shelfcast.sources import storage
 ROWS_PER_TASK = 100_000
 # Bin edges are quantiles of about this many rows, chosen by their hash.
 EDGE_ROWS = 200_000
+# So many rows are worked on at once, to stay in a processor's cache.
+BLOCK_ROWS = 1 << 16
 TREE_SCHEMA = (
     "tree int, predictors array<int>, thresholds array<double>, gains array<double>, leaves array<double>"
 )
@@ -169,12 +171,35 @@ def _best_splits(counts: np.ndarray, sums: np.ndarray, least: int):
     return np.where(whole, 0, predictor), np.where(whole, bins, last), gains, rows, both
 
 
+def _block_sums(codes: np.ndarray, steps: np.ndarray, at: np.ndarray | None, own: np.ndarray) -> None:
+    """Add the rows of a block to the counts and sums of ``own``, by predictor, node and bin.
+
+    ``at`` is the first cell of each row's node, or negative where a row isn't
+    counted; without it all rows belong to the first node.
+    """
+    cells = own.shape[2]
+    rows = None
+    if at is not None:
+        rows = np.flatnonzero(at >= 0)
+        at, steps = at.take(rows), steps.take(rows)
+    for i, code in enumerate(codes):
+        cell = code if rows is None else at + code.take(rows)
+        own[0, i] += np.bincount(cell, minlength=cells)
+        own[1, i] += np.bincount(cell, steps, cells)
+
+
 def _grow(codes: np.ndarray, label: np.ndarray, edges: list[np.ndarray], params,
           add: Callable[[np.ndarray], np.ndarray], seed: int) -> Iterator[tuple]:
-    """The trees, one by one, from this task's binned rows and everybody's sums."""
+    """The trees, one by one, from this task's binned rows and everybody's sums.
+
+    Rows are worked on in blocks that fit a processor's cache.
+    """
     width, size = codes.shape
     bins = max(map(len, edges)) + 1
-    flat, row = codes.ravel(), np.arange(size)
+    kind = np.uint8 if bins <= 256 else np.uint16
+    blocks = [slice(start, min(start + BLOCK_ROWS, size)) for start in range(0, size, BLOCK_ROWS)]
+    coded = [np.ascontiguousarray(codes[:, block], kind) for block in blocks]
+    row = np.arange(BLOCK_ROWS)
     limits = np.full((width, bins + 1), np.inf)
     for i, edge in enumerate(edges):
         limits[i, : len(edge)] = edge
@@ -183,28 +208,36 @@ def _grow(codes: np.ndarray, label: np.ndarray, edges: list[np.ndarray], params,
     unit = 2.0 ** (math.ceil(math.log2(math.sqrt(n * squares) or 1.0)) - 50)
     random = np.random.default_rng(seed)
     residual = label.copy()
+    node = np.zeros(size, dtype=np.int64)
+
+    def move(k: int, predictor: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Send the rows of a block to the next level; returns their nodes there."""
+        here, values = node[blocks[k]], coded[k]
+        value = values.ravel().take((predictor * values.shape[1]).take(here) + row[: len(here)])
+        right = value > last.take(here)
+        here *= 2
+        here += right
+        return here
 
     for tree in range(params.max_iter):
         steps = np.rint(residual / unit)
         left_out = random.random(size) >= params.subsampling_rate if params.subsampling_rate < 1 else None
-        node = np.zeros(size, dtype=np.int64)
+        node[:] = 0
         counted = np.zeros(1, dtype=np.int64)  # nodes whose rows are counted, one of each pair
         counts = sums = None
         grown = []
         for depth in range(params.max_depth):
-            place = np.full(2**depth, -1)
-            place[counted] = np.arange(len(counted))
-            at = place[node]
-            if left_out is not None:
-                at[left_out] = -1
-            rows = np.flatnonzero(at >= 0) if depth or left_out is not None else slice(None)
-            start, weights = at[rows] * bins, steps[rows]
-            own = np.empty((2, len(counted), width, bins))
-            for i in range(width):
-                cell = start + codes[i][rows]
-                own[0, :, i] = np.bincount(cell, minlength=len(counted) * bins).reshape(-1, bins)
-                own[1, :, i] = np.bincount(cell, weights, len(counted) * bins).reshape(-1, bins)
-            found = add(own)
+            first_cell = np.full(2**depth, -1)
+            first_cell[counted] = np.arange(len(counted)) * bins
+            own = np.zeros((2, width, len(counted) * bins))
+            for k, block in enumerate(blocks):
+                at = None
+                if depth:
+                    at = first_cell.take(move(k, predictor, last))
+                if left_out is not None:
+                    at = np.where(left_out[block], -1, 0 if at is None else at)
+                _block_sums(coded[k], steps[block], at, own)
+            found = add(np.ascontiguousarray(own.reshape(2, width, -1, bins).swapaxes(1, 2)))
             if depth:
                 whole = np.repeat(np.stack([counts, sums]), 2, axis=1)
                 whole[:, counted ^ 1] -= found
@@ -215,12 +248,12 @@ def _grow(codes: np.ndarray, label: np.ndarray, edges: list[np.ndarray], params,
                 counts, sums, params.min_instances_per_node
             )
             grown.append((predictor, limits[predictor, last], gains * unit**2))
-            node = 2 * node + (flat[predictor[node] * size + row] > last[node])
             counted = 2 * np.arange(2**depth) + (sides[:, 1] < sides[:, 0])
         # The first tree fits the labels; later ones take a step along the gradient.
         rate = 2 * params.step_size if tree else 1.0
         leaves = rate * unit * (totals / np.maximum(sides, 1)).ravel()
-        residual -= leaves[node]
+        for k, block in enumerate(blocks):
+            residual[block] -= leaves.take(move(k, predictor, last))
         yield (tree, *(np.concatenate(part).tolist() for part in zip(*grown)), leaves.tolist())
 
 

@@ -27,6 +27,18 @@ def test_forest_is_the_same_however_rows_lie(spark):
         assert np.array_equal(getattr(one, part), getattr(many, part)), part
 
 
+def test_forest_is_the_same_for_any_size_of_blocks(spark, monkeypatch):
+    rows, _ = _rows(spark)
+    params = ForecasterParams(max_iter=5, step_size=0.1, max_depth=4, max_bins=64, subsampling_rate=0.7)
+    whole = boosting.fit(rows, FEATURES, "units", params)
+    known = [rows.toPandas()[name].to_numpy(float) for name in (*FEATURES, "units")]
+    edges = [boosting.bin_edges(values, params.max_bins) for values in known[:2]]
+    codes = np.array([np.searchsorted(edge, values) for edge, values in zip(edges, known)])
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 300)
+    parts = list(boosting._grow(codes, known[2], edges, params, np.copy, params.seed))
+    assert [tree[4] for tree in parts] == whole.leaves.tolist()
+
+
 def test_first_split_is_the_best_of_all(spark):
     rows, known = _rows(spark)
     forest = boosting.fit(rows, FEATURES, "units", ForecasterParams(max_iter=1, max_depth=1, max_bins=1000))
