@@ -119,3 +119,25 @@ def test_linked_sets_share_a_block_and_others_do_not(percent):
     others = (np.sort(np.append(phrase, rng.integers(0, 1 << 64, 400, dtype=np.uint64))) for _ in range(500))
     _, counts = np.unique(np.concatenate([block_keys(x, 90) for x in others]), return_counts=True)
     assert (counts > 1).sum() < 50
+
+
+def test_copies_of_one_text_are_not_all_compared_with_each_other(spark, monkeypatch):
+    rng = random.Random(8)
+    original = [f"w{n}" for n in range(300)]
+    texts = [" ".join(original)]
+    for n in range(50):
+        copy = list(original)
+        copy[rng.randrange(300)] = f"c{n}"
+        texts.append(" ".join(copy))
+    compared = []
+    verified = similarity_join._verified
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return verified(pairs, sets, percent)
+
+    monkeypatch.setattr(similarity_join, "_verified", counted)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = similarity_join.similar_groups(df, percent=90).collect()
+    assert len(found) == 51 and {row["component_id"] for row in found} == {0}
+    assert sum(compared) < 3 * len(texts)  # all pairs are 1,275
